@@ -158,13 +158,12 @@ def rank_contigs(target: DataFrame) -> DataFrame:
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
-def split_intervals(regions: DataFrame, n: int, kind: str | None = None) -> DataFrame:
-    """Cut merged regions into ``n`` slices of equal length s = ceil(T / n).
+def interval_offsets(regions: DataFrame, n: int) -> DataFrame:
+    """Merged intervals with their base offset and the slice length s = ceil(T / n).
 
-    Bases are numbered 0..T-1 over merged intervals ordered by (chrom, start);
-    base b goes to slice b div s. One row per slice and maximal run of its bases
-    inside one merged interval. Offsets come from two small prefix sums: one
-    within each chrom and one over the per-chrom totals.
+    Bases are numbered 0..T-1 over merged intervals ordered by (chrom, start).
+    Offsets come from two small prefix sums: one within each chrom and one over
+    the per-chrom totals (a table with one row per contig).
     """
     merged = merge_intervals(regions.select("chrom", "start", "end"))
     merged = merged.withColumn("_len", F.col("end") - F.col("start"))
@@ -175,10 +174,19 @@ def split_intervals(regions: DataFrame, n: int, kind: str | None = None) -> Data
     totals = (totals.withColumn("_chrom_off", F.coalesce(
         F.sum("_chrom_len").over(w_all.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("_total", F.sum("_chrom_len").over(Window.partitionBy())))
-    m = (merged.join(F.broadcast(totals), "chrom")
-         .withColumn("_off", F.col("_chrom_off") + F.coalesce(F.col("_local"), F.lit(0))))
-    s = F.ceil(F.col("_total") / F.lit(n))
-    m = m.withColumn("_s", s)
+    return (merged.join(F.broadcast(totals), "chrom")
+            .select("chrom", "start", "end", "_len",
+                    (F.col("_chrom_off") + F.coalesce(F.col("_local"), F.lit(0))).alias("_off"),
+                    F.ceil(F.col("_total") / F.lit(n)).alias("_s")))
+
+
+def split_intervals(regions: DataFrame, n: int, kind: str | None = None) -> DataFrame:
+    """Cut merged regions into ``n`` slices of equal length s = ceil(T / n).
+
+    Base b goes to slice b div s. One row per slice and maximal run of its bases
+    inside one merged interval, as 0-based half-open chrom, start, end.
+    """
+    m = interval_offsets(regions, n)
     first = F.floor(F.col("_off") / F.col("_s"))
     last = F.floor((F.col("_off") + F.col("_len") - 1) / F.col("_s"))
     pieces = m.withColumn("shard", F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"))))
@@ -194,3 +202,15 @@ def split_intervals(regions: DataFrame, n: int, kind: str | None = None) -> Data
     if kind is not None:
         out = out.select(F.lit(kind).alias("kind"), *out.columns)
     return out
+
+
+def point_shards(points: DataFrame, regions: DataFrame, n: int) -> DataFrame:
+    """Attach the slice number of ``split_intervals(regions, n)`` to each point inside a region."""
+    m = interval_offsets(regions, n)
+    inside = sites_in_regions(points, m.select("chrom", "start", "end", F.col("_off").alias("region"),
+                                               ), region_prefix="_m_")
+    s_val = m.select(F.first("_s").alias("_s"))
+    s = s_val.first()
+    step = int(s["_s"]) if s is not None and s["_s"] is not None else 1
+    b = F.col("region") + (F.col("pos") - 1 - F.col("_m_start"))
+    return inside.withColumn("shard", F.floor(b / F.lit(step)).cast("int")).drop("region", "_m_start", "_m_end")
