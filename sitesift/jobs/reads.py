@@ -96,3 +96,99 @@ def quality_trim_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.trim_summary(rd.quality_trim(rd.distinct_reads(Tables(spark, data_dir).fastq_reads)))
+
+
+# ------------------------------------------------------------- clipping
+
+def clip_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every read cut before its first adapter hit (seeded, quality-weighted)."""
+    from sitesift.operators.clipping import clip_adapters as clip
+
+    reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
+    return clip(reads, [s for _, s in _adapters(spark, data_dir)]).select(
+        "fastq_id", "read_name", "mate", "seq", "qual", "clipped_at")
+
+
+def clip_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete pairs with their insert length; read-through pairs keep mate 1 cut to the insert."""
+    from sitesift.operators.clipping import clip_read_through as clip
+
+    pairs, _ = rd.pair_mates(Tables(spark, data_dir).fastq_reads)
+    return clip(pairs.filter(~F.col("orphan")))
+
+
+# ------------------------------------------------------------ QC summary
+
+def _stage_summary(reads: DataFrame, adapters: list[tuple[str, str]], stage: str) -> DataFrame:
+    """Headline metrics and pass/warn/fail verdicts of one stage, one row per file and mate."""
+    keys = rd.FILE_KEYS
+
+    def verdict(fail, warn):
+        return F.when(fail, F.lit("fail")).when(warn, F.lit("warn")).otherwise(F.lit("pass"))
+
+    basic = rd.basic_stats(reads)
+    bq = rd.base_quality(reads).groupBy(*keys).agg(F.min("p25").alias("_p25"), F.min("p50").alias("_p50"))
+    rq = (rd.read_quality(reads).groupBy(*keys)
+          .agg(F.max_by("mean_q", "n_reads").alias("_mode_q")))
+    bc = (rd.base_content(reads).groupBy(*keys)
+          .agg(F.max(F.greatest(F.abs(F.col("pct_a") - F.col("pct_t")),
+                                F.abs(F.col("pct_g") - F.col("pct_c")))).alias("_bias")))
+    nc = rd.n_content(reads).groupBy(*keys).agg(F.max("pct_n").alias("_max_n"))
+    ld = rd.length_distribution(reads).groupBy(*keys).agg(
+        F.count("*").alias("_n_lengths"), F.min("length").alias("_min_length"))
+    uniq = (rd.distinct_reads(reads).groupBy(*keys).agg(
+        (F.count_distinct(F.upper(F.substring("seq", 1, 50))) * 100.0 / F.count("*")).alias("pct_unique")))
+    ov = rd.overrepresented(reads).groupBy(*keys).agg(F.max("pct").alias("_max_over"))
+    ac = rd.adapter_content(reads, adapters).groupBy(*keys).agg(F.max("pct").alias("_max_adapter"))
+    j = basic
+    for t in (bq, rq, bc, nc, ld, uniq, ov, ac):
+        j = j.join(t, keys, "left")
+    return j.select(
+        *keys, F.lit(stage).alias("stage"), "n_reads", "gc_percent", "min_len", "max_len", "pct_unique",
+        F.lit("pass").alias("basic_statistics"),
+        verdict((F.col("_p25") < 5) | (F.col("_p50") < 20), (F.col("_p25") < 10) | (F.col("_p50") < 25))
+        .alias("per_base_quality"),
+        verdict(F.col("_mode_q") < 20, F.col("_mode_q") < 27).alias("per_sequence_quality"),
+        verdict(F.col("_bias") > 20, F.col("_bias") > 10).alias("per_base_content"),
+        verdict(F.col("_max_n") > 20, F.col("_max_n") > 5).alias("n_content"),
+        verdict(F.col("_min_length") == 0, F.col("_n_lengths") > 1).alias("length_distribution"),
+        verdict(F.col("pct_unique") < 50, F.col("pct_unique") < 70).alias("duplication"),
+        verdict(F.coalesce(F.col("_max_over") > 1, F.lit(False)),
+                F.coalesce(F.col("_max_over") > 0.1, F.lit(False))).alias("overrepresented"),
+        verdict(F.coalesce(F.col("_max_adapter") > 10, F.lit(False)),
+                F.coalesce(F.col("_max_adapter") > 5, F.lit(False))).alias("adapter_content"))
+
+
+def trimmed_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adapter clipping then quality trimming; survivors with their route (1P, 2P, 1U, 2U)."""
+    from sitesift.operators.clipping import clip_adapters as clip
+
+    reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
+    clipped = clip(reads, [s for _, s in _adapters(spark, data_dir)]).drop("clipped_at")
+    return rd.route_trimmed(rd.quality_trim(clipped)).select(
+        "fastq_id", "read_name", "mate", "route", "seq", "qual")
+
+
+def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per lane file, mate and stage (raw, trimmed) with metrics and module verdicts."""
+    adapters = _adapters(spark, data_dir)
+    raw = _stage_summary(Tables(spark, data_dir).fastq_reads, adapters, "raw")
+    trimmed = _stage_summary(trimmed_reads(spark, data_dir).drop("route"), adapters, "trimmed")
+    return raw.unionByName(trimmed)
+
+
+def prepare_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed reads of every lane, ready for mapping (QC tables come from ``write_prepared_reads``)."""
+    return trimmed_reads(spark, data_dir)
+
+
+def write_prepared_reads(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write trimmed reads per lane and route as gzip FASTQ, the QC summary and trim summary."""
+    out = out_dir.rstrip("/")
+    reads = trimmed_reads(spark, data_dir)
+    fastq = F.concat_ws("\n", F.concat(F.lit("@"), F.col("read_name")), F.col("seq"), F.lit("+"), F.col("qual"))
+    (reads.repartition("fastq_id", "route").sortWithinPartitions("read_name")
+     .select("fastq_id", "route", fastq.alias("value"))
+     .write.mode("overwrite").partitionBy("fastq_id", "route").option("compression", "gzip").text(f"{out}/fastq"))
+    qc_summary(spark, data_dir).write.mode("overwrite").parquet(f"{out}/qc_summary")
+    trim_summary(spark, data_dir).write.mode("overwrite").parquet(f"{out}/trim_summary")
