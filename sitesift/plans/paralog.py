@@ -23,7 +23,7 @@ from sitesift.operators.samples import (
     MAX_SHEET_ROWS, Cohort, collect_cohort, collect_ratios, library_sizes,
 )
 from sitesift.operators.sites import (
-    basic_filter_pass, call_samples, single_record_sites, with_allele_stats,
+    basic_filter_pass, single_record_sites, with_allele_stats,
 )
 from sitesift.functions.columns import info_double, info_int
 from sitesift.session import ensure_checkpoint_dir
@@ -125,7 +125,11 @@ class ParalogAnalysis:
 
     def check_thresholds(self) -> None:
         """Fail naming every individual with target calls but no threshold."""
-        samples = {r["sample_id"] for r in call_samples(self.target_calls).limit(MAX_SHEET_ROWS + 1).collect()}
+        # Sample names of the target calls, read from the checkpointed per-site
+        # table rather than from a second scan of the raw shards.
+        names = (self.site_mm.filter(F.col("in_target")).select(F.explode("t_calls.sample").alias("sample_id"))
+                 .distinct())
+        samples = {r["sample_id"] for r in names.limit(MAX_SHEET_ROWS + 1).collect()}
         missing = sorted(i.individual_id for i in self.cohort.with_target
                          if i.target_sample in samples and i.individual_id not in self.limits)
         if missing:
