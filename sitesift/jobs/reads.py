@@ -29,15 +29,28 @@ def ingest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
-def merge_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads of every lane of a library, tagged with library and role."""
+def merge_lanes(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Reads of every lane of a library, tagged with library and role.
+
+    Reads whose lane is not in the sheet are left out and, with ``report``,
+    counted per lane (an aggregate with one row per unknown lane).
+    """
     reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
-    return (reads.join(F.broadcast(_lanes(spark, data_dir)), "fastq_id")
+    lanes = F.broadcast(_lanes(spark, data_dir))  # one row per lane file of the sheet
+    if report:
+        for r in reads.join(lanes, "fastq_id", "left_anti").groupBy("fastq_id").count().collect():
+            print(f"{r['count']} reads of lane {r['fastq_id']} are not in the sample sheet")
+    return (reads.join(lanes, "fastq_id")
             .select("sample_id", "targetlib", "fastq_id", "read_name", "mate", "seq", "qual"))
 
 
-def pair_mates(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs, _ = rd.pair_mates(Tables(spark, data_dir).fastq_reads)
+def pair_mates(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Mates side by side per pair name; names with conflicting rows are reported and left out."""
+    pairs, conflicts = rd.pair_mates(Tables(spark, data_dir).fastq_reads)
+    if report:
+        n = conflicts.count()
+        if n:
+            print(f"{n} read names have conflicting rows for one mate and were left out")
     return pairs
 
 
