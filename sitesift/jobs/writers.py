@@ -65,6 +65,7 @@ def write_reads(reads: DataFrame, out_dir: str) -> list[str]:
     spark = reads.sparkSession
     done_path = f"{out_dir}/_lanes_done"
     done = spark.read.parquet(done_path) if _exists(spark, done_path) else None
+    # ``done`` has one row per lane file already written.
     todo = reads if done is None else reads.join(F.broadcast(done), "fastq_id", "left_anti")
     lanes = [r["fastq_id"] for r in todo.select("fastq_id").distinct().collect()]
     if not lanes:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesift.operators.broadcast import bounded_broadcast
+
 KINDS = ("target", "control", "singlecopy")
 
 #: Width of the join bins in bases. Large enough that a read or a region
@@ -77,8 +79,7 @@ def point_bin(pos: Column, bin_size: int = BIN_SIZE) -> Column:
 
 def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting it below ``max_rows``; otherwise shuffle-join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return bounded_broadcast(df, max_rows)
 
 
 def sites_in_regions(points: DataFrame, regions: DataFrame, bin_size: int = BIN_SIZE,
@@ -140,7 +141,7 @@ def make_windows(target: DataFrame, size: int = 1000) -> DataFrame:
     ks = (target.select("chrom", F.explode(F.sequence(F.floor(F.col("start") / size).cast("bigint"),
                                                     F.floor((F.col("end") - 1) / size).cast("bigint"))).alias("k"))
           .distinct())
-    return (ks.join(F.broadcast(max_end), "chrom")
+    return (ks.join(bounded_broadcast(max_end), "chrom")
             .select("chrom",
                     (F.col("k") * size + 1).alias("window_pos_1"),
                     F.least((F.col("k") + 1) * size, F.col("_max_end")).alias("window_pos_2")))
@@ -174,7 +175,7 @@ def interval_offsets(regions: DataFrame, n: int) -> DataFrame:
     totals = (totals.withColumn("_chrom_off", F.coalesce(
         F.sum("_chrom_len").over(w_all.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("_total", F.sum("_chrom_len").over(Window.partitionBy())))
-    return (merged.join(F.broadcast(totals), "chrom")
+    return (merged.join(bounded_broadcast(totals), "chrom")
             .select("chrom", "start", "end", "_len",
                     (F.col("_chrom_off") + F.coalesce(F.col("_local"), F.lit(0))).alias("_off"),
                     F.ceil(F.col("_total") / F.lit(n)).alias("_s")))

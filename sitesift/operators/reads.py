@@ -43,6 +43,7 @@ def validate(reads: DataFrame, lanes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``lanes`` maps fastq_id → sample_id (the sheet, one row per lane file).
     """
+    # ``lanes`` has one row per lane file of the sheet.
     d = distinct_reads(reads).join(F.broadcast(lanes.select("fastq_id", "sample_id")), "fastq_id", "left")
     reason = (F.when(F.col("sample_id").isNull(), F.lit("lane not in sample sheet"))
               .when(~F.coalesce(F.col("mate").isin(1, 2), F.lit(False)), F.lit("mate is not 1 or 2"))

@@ -56,6 +56,7 @@ def libraries(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = grouped.filter(F.col("reason").isNotNull()).select("sample_id", "reason")
     accepted = grouped.filter(F.col("reason").isNull())
     roles = accepted.groupBy("individual_id").agg(F.count_distinct("targetlib").alias("_n_roles"))
+    # One row per individual of the sheet.
     accepted = (accepted.join(F.broadcast(roles), "individual_id", "left")
                 .withColumn("paired", F.col("_n_roles") == 2)
                 .select("sample_id", "individual_id", "targetlib", "n_lanes", "fastq_ids", "bam",

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitesift.operators.broadcast import bounded_broadcast
 from sitesift.functions.columns import normalize_id
 from sitesift.sources.tables import SCHEMAS
 
@@ -153,7 +154,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     stats = raw.groupBy("file", "_block", "_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (raw.join(F.broadcast(stats), ["file", "_block", "_pid"])
+    return (raw.join(bounded_broadcast(stats), ["file", "_block", "_pid"])
             .select("file", (F.col("_before") + F.col("_mid") - F.col("_first")).alias("line_no"), "value"))
 
 
@@ -192,7 +193,7 @@ def read_fasta(spark: SparkSession, path: str, tile: int = 5000) -> DataFrame:
                        F.split(F.substring("value", 2, 1 << 20), r"\s")[0].alias("chrom")))
     last = lines.groupBy("file").agg((F.max("line_no") + 1).alias("_end"))
     w_next = Window.partitionBy("file").orderBy("_h")
-    spans = (headers.join(F.broadcast(last), "file")
+    spans = (headers.join(bounded_broadcast(last), "file")
              .withColumn("_next", F.coalesce(F.lead("_h").over(w_next), F.col("_end"))))
     spans = spans.withColumn("_hbin", F.explode(F.sequence(F.floor(F.col("_h") / LINE_BIN),
                                                            F.floor((F.col("_next") - 1) / LINE_BIN))))
