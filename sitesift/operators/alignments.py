@@ -201,40 +201,27 @@ def pileup(aln: DataFrame, regions: DataFrame) -> DataFrame:
     and properly paired when paired. Where both mates place a base at one
     position only the higher base quality counts, read 1 on ties.
 
-    Records are grouped per template (sample_id, read_id) — a shuffle of
-    records, not of bases — to find each record's overlap zone with its
-    siblings on the same contig. Only bases inside such a zone go through the
-    per-position deduplication; all other bases never leave their task.
+    Records are hash-partitioned by template (sample_id, read_id): one shuffle
+    of records, not of bases. Bases are then exploded inside each task, and the
+    mate-overlap window over (sample_id, chrom, pos, read_id) is already
+    satisfied by that partitioning, so it sorts locally without another
+    exchange (as long as the region table is broadcast).
     """
-    recs = with_span(distinct_alignments(aln).filter(
+    recs = distinct_alignments(aln).filter(
         flag_clear("flag", EXCLUDED_FOR_DEPTH) & F.col("chrom").isNotNull()
-        & (flag_clear("flag", PAIRED) | flag_set("flag", PROPER))))
-    fields = ["flag", "chrom", "pos", "end_pos", "mapq", "cigar", "seq", "qual"]
-    grouped = recs.groupBy("sample_id", "read_id").agg(F.collect_list(F.struct(*fields)).alias("_recs"))
-
-    def zone(r):
-        sib = F.filter("_recs", lambda o: (o["chrom"] == r["chrom"]) & (o["flag"] != r["flag"])
-                       & (o["pos"] <= r["end_pos"]) & (o["end_pos"] >= r["pos"]))
-        lo = F.array_min(F.transform(sib, lambda o: F.greatest(o["pos"], r["pos"])))
-        hi = F.array_max(F.transform(sib, lambda o: F.least(o["end_pos"], r["end_pos"])))
-        return r.withField("_zlo", lo).withField("_zhi", hi)
-
-    per_rec = grouped.select("sample_id", "read_id", F.inline(F.transform("_recs", zone)))
-    pts = placed_positions(per_rec, regions, keep=["sample_id", "read_id", "flag", "chrom", "pos", "mapq",
-                                                   "seq", "qual", "_zlo", "_zhi"], with_read_offset=True)
+        & (flag_clear("flag", PAIRED) | flag_set("flag", PROPER)))
+    by_template = recs.repartition("sample_id", "read_id")
+    pts = placed_positions(by_template, regions, keep=["sample_id", "read_id", "flag", "chrom", "pos", "mapq",
+                                                       "seq", "qual"], with_read_offset=True)
     base = F.upper(F.substring("seq", F.col("read_off") + 1, 1))
     q = F.ascii(F.substring("qual", F.col("read_off") + 1, 1)) - 33
     rows = pts.select("sample_id", "chrom", "pos", "read_id", "flag", base.alias("base"),
                       F.when(F.col("qual") != "*", q).cast("int").alias("baseq"), "mapq",
-                      F.when(flag_set("flag", REVERSE), F.lit("-")).otherwise(F.lit("+")).alias("strand"),
-                      ((F.col("pos") >= F.col("_zlo")) & (F.col("pos") <= F.col("_zhi"))).alias("_in_zone"))
+                      F.when(flag_set("flag", REVERSE), F.lit("-")).otherwise(F.lit("+")).alias("strand"))
     rows = rows.filter(F.col("baseq") >= 1)
-    in_zone = F.coalesce(F.col("_in_zone"), F.lit(False))
     w = Window.partitionBy("sample_id", "chrom", "pos", "read_id").orderBy(
         F.desc("baseq"), F.desc(flag_set("flag", READ1).cast("int")), F.asc("flag"))
-    overlapping = (rows.filter(in_zone).withColumn("_rn", F.row_number().over(w))
-                   .filter(F.col("_rn") == 1).drop("_rn"))
-    return rows.filter(~in_zone).unionByName(overlapping).drop("_in_zone")
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def pileup_stats(pile: DataFrame) -> DataFrame:
