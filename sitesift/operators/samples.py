@@ -163,3 +163,27 @@ def ratio_literal(value: float | None):
     if math.isnan(value):
         return F.lit(float("nan"))
     return F.lit(float(value))
+
+
+def select_libraries(df: DataFrame, sheet: DataFrame, role: str = "all") -> DataFrame:
+    """Rows of ``df`` (keyed by sample_id) whose library is a control, target or any sheet library.
+
+    A semi join against the sheet's libraries, which are one row each and broadcast.
+    """
+    libs = library_ids(sheet)
+    if role == "target":
+        libs = libs.filter(F.col("targetlib"))
+    elif role == "control":
+        libs = libs.filter(~F.col("targetlib"))
+    elif role != "all":
+        raise ValueError(f"role must be 'target', 'control' or 'all', not {role!r}")
+    return df.join(F.broadcast(libs.select("sample_id")), "sample_id", "left_semi")
+
+
+def rename_samples(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Relabel each call's sample with sheet ids (names missing from ``mapping`` stay as they are)."""
+    if not mapping:
+        return records
+    m = F.create_map(*[x for k, v in sorted(mapping.items()) for x in (F.lit(k), F.lit(v))])
+    return records.withColumn("calls", F.transform(
+        "calls", lambda c: c.withField("sample", F.coalesce(F.try_element_at(m, c["sample"]), c["sample"]))))

@@ -133,3 +133,30 @@ def test_positive_threshold_lets_ratio_matter(spark, analysis):
     # Site 3 (MMMCT 0.15) now passes; site 7 (1.5) still fails; 6 fails NDP.
     assert 3 in kept and 7 not in kept and 6 not in kept
 
+
+
+def test_fused_basic_filter_equals_split_and_union(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from sitesift.operators.sites import basic_filter_pass, single_record_sites, with_allele_stats
+    from sitesift.sources.tables import Tables
+
+    s = with_allele_stats(single_record_sites(Tables(spark, sf001).target_calls))
+    fused = {(r["chrom"], r["pos"]) for r in s.filter(basic_filter_pass()).select("chrom", "pos").collect()}
+    invariant = s.filter((F.col("site_class") == "invariant") & (F.col("call_rate") >= 0.8))
+    variant = s.filter((F.col("site_class") == "variant") & (F.col("call_rate") >= 0.8) & (F.col("qual") >= 30))
+    union = invariant.select("chrom", "pos").unionByName(variant.select("chrom", "pos"))
+    assert {(r["chrom"], r["pos"]) for r in union.collect()} == fused
+    assert invariant.join(variant, ["chrom", "pos"]).count() == 0
+
+
+def test_select_and_rename_libraries(spark):
+    from sitesift.operators.samples import rename_samples, select_libraries
+
+    sheet = spark.createDataFrame(SHEET, SCHEMAS["sample_sheet"])
+    df = spark.createDataFrame([("A-target",), ("A-control",), ("Z-x",)], "sample_id string")
+    assert {r["sample_id"] for r in select_libraries(df, sheet, "control").collect()} == {"A-control"}
+    assert {r["sample_id"] for r in select_libraries(df, sheet).collect()} == {"A-target", "A-control"}
+    recs = spark.createDataFrame(TARGET[:1], SCHEMAS["target_calls"])
+    renamed = rename_samples(recs, {"A-target": "ind A target"}).collect()[0]["calls"]
+    assert [c["sample"] for c in renamed] == ["ind A target", "B-target"]
