@@ -5,8 +5,8 @@ may hold a third of the rows) sorts everything in one task. Instead the rows are
 range-partitioned on the full sort key, so a hot key is split across tasks,
 sorted within partitions and given an in-partition index. A tiny table of row
 counts per (partition, group) yields each partition's offset by a prefix sum.
-The indexed rows are checkpointed first, so the numbering is computed from one
-fixed physical layout even if tasks are retried.
+The indexed rows are written to the shared checkpoint folder first, so the
+numbering is computed from one stored layout even if tasks are retried.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesift.session import ensure_checkpoint_dir
+from sitesift.session import materialize
 
 #: (partition, group) count rows beyond which the offset table is joined by
 #: shuffle instead of broadcast.
@@ -31,8 +31,7 @@ def global_rank(df: DataFrame, order: list[Column | str], group: list[str] = (),
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     indexed = (ordered.withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ensure_checkpoint_dir(spark)
-    indexed = indexed.checkpoint(eager=True)
+    indexed = materialize(indexed, "ranked")
     stats = indexed.groupBy("_pid", *group).agg(F.count("*").alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid") if group else Window.orderBy("_pid")
     stats = stats.withColumn("_before", F.coalesce(

@@ -3,10 +3,10 @@
 One ``ParalogAnalysis`` holds the inputs and parameters and builds every table
 of the product lazily: mismap grid, MMMCT, single-copy rows, thresholds, NDP,
 annotated and filtered sites. The per-site mismap table is the one heavy
-intermediate with several readers; it is checkpointed to the session's shared
-checkpoint folder before the thresholds are taken, so those readers never
-recompute the deduplication and cohort join, and a lost executor re-reads
-the checkpoint instead of the raw shards.
+intermediate with several readers; it is written as Parquet to the session's
+shared checkpoint folder before the thresholds are taken, so those readers
+never recompute the deduplication and cohort join, read only the columns they
+need, and a lost executor re-reads the stored table instead of the raw shards.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from sitesift.operators.sites import (
     basic_filter_pass, single_record_sites, with_allele_stats,
 )
 from sitesift.functions.columns import info_double, info_int
-from sitesift.session import ensure_checkpoint_dir
+from sitesift.session import materialize
 
 
 class MissingThresholdError(RuntimeError):
@@ -91,8 +91,7 @@ class ParalogAnalysis:
         paired = mm.pair_site_records(self.target_sites, self.control_sites)
         out = mm.site_mismap(paired, self.cohort)
         if self._checkpoint:
-            ensure_checkpoint_dir(self.spark)
-            out = out.checkpoint(eager=True)
+            out = materialize(out, "site_mismap")
         return out
 
     # ----------------------------------------------------------- mismap

@@ -80,3 +80,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     spark.sparkContext.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage, so a lost executor re-reads the
+    stored table instead of recomputing its inputs; unlike it, the stored table
+    is columnar, so later readers prune the columns they do not use.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

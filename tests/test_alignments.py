@@ -135,3 +135,32 @@ def test_flagstat_counts(frames):
     assert s2["duplicates"] == 1 and s2["mapped"] == 5 and s2["paired"] == 1
     assert fs[("s2", False)]["total"] == 1
     assert fs[("s1", True)]["total"] == 4
+
+
+def test_sort_alignments_ranks_equal_a_full_sort(spark, sf001):
+    from sitesift.jobs.alignments import sort_alignments
+    from sitesift.sources.tables import Tables
+
+    got = {(r["sample_id"], r["rank"]): (r["read_id"], r["flag"], r["chrom"], r["pos"])
+           for r in sort_alignments(spark, sf001).collect()}
+    rows = {tuple(r) for r in Tables(spark, sf001).alignments.collect()}
+    by_sample = {}
+    for r in rows:
+        by_sample.setdefault(r[0], []).append(r)
+    want = {}
+    for sample, rs in by_sample.items():
+        rs.sort(key=lambda r: (r[3] is None, r[3] or "", r[4], r[1], r[2], r[6]))
+        for i, r in enumerate(rs, start=1):
+            want[(sample, i)] = (r[1], r[2], r[3], r[4])
+    assert got == want
+
+
+def test_gather_sites_ranks_equal_a_full_sort(spark, sf001):
+    from sitesift.jobs.sites import gather_sites
+    from sitesift.sources.tables import Tables
+
+    got = [(r["chrom"], r["pos"], r["is_indel"], r["ref"], r["alt"])
+           for r in gather_sites(spark, sf001).orderBy("rank").collect()]
+    distinct = {repr(r): r for r in Tables(spark, sf001).target_calls.collect()}.values()
+    want = sorted((r["chrom"], r["pos"], "INDEL" in r["info"].split(";"), r["ref"], r["alt"]) for r in distinct)
+    assert got == want
