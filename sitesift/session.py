@@ -56,12 +56,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _workers_can_import(spark: SparkSession) -> bool:
+    """True when a Python worker already imports this package (installed or shipped)."""
+    def probe(_):
+        import importlib.util
+        return importlib.util.find_spec("sitesift") is not None
+    return all(spark.sparkContext.parallelize([0], 1).map(probe).collect())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of ``spark`` (once per application).
 
     Jobs with pandas UDFs send their helper functions by reference, so the
-    workers must import this package. When it is not installed on the cluster,
-    a zip of it is added to the session with ``addPyFile``.
+    workers must import this package. On a cluster it is installed or passed
+    with ``--py-files`` and nothing is done here. Only when the workers cannot
+    import it (a development session) is a zip of the package added with
+    ``addPyFile`` from the driver.
     """
     import os
     import zipfile
@@ -69,6 +79,9 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if _workers_can_import(spark):
+        _SHIPPED.add(app)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     out = os.path.join(tempfile.mkdtemp(prefix="sitesift-pyfiles-"), "sitesift.zip")
