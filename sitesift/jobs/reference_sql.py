@@ -13,11 +13,24 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def load_sql(name: str) -> str:
-    """Text of ``sql/<name>.sql`` with ``-- include: <other>`` lines expanded."""
+    """Text of ``sql/<name>.sql`` with include lines expanded.
+
+    ``-- include: <other>`` inserts another file. ``-- continue: <other>
+    ratios=<cte>`` inserts the common table expressions of another file after
+    those already open (its leading WITH dropped, a comma added), reading the
+    per-individual ratios from ``<cte>`` instead of its own library-size ratios.
+    """
     lines = []
     for line in (SQL_DIR / f"{name}.sql").read_text().splitlines():
         if line.startswith("-- include: "):
             lines.append(load_sql(line.removeprefix("-- include: ").strip()))
+        elif line.startswith("-- continue: "):
+            other, _, option = line.removeprefix("-- continue: ").strip().partition(" ")
+            body = load_sql(other)
+            body = body[body.index("WITH") + len("WITH"):]
+            if option.startswith("ratios="):
+                body = body.replace("LEFT JOIN ratios r", f"LEFT JOIN {option.removeprefix('ratios=')} r")
+            lines.append("," + body)
         else:
             lines.append(line)
     return "\n".join(lines)
