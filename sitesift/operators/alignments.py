@@ -174,15 +174,23 @@ def site_depth(aln: DataFrame, regions: DataFrame, library_list: list[str]) -> D
     """Depth of every listed library at every covered position of ``regions``.
 
     One row per library and position covered by at least one library; other
-    libraries show 0 there. Both mates count where they overlap. The per-library
-    counts are conditional sums in one map-side combined aggregate per position.
+    libraries show 0 there. Both mates count where they overlap. Bases are
+    counted per (position, library) with map-side combining, then each
+    position's counts (at most one per library) become a map from which every
+    listed library takes its depth, so the work per base does not grow with
+    the number of libraries.
     """
-    u = usable(aln).filter(F.col("sample_id").isin(*library_list)) if library_list else usable(aln).limit(0)
+    if not library_list:
+        return aln.sparkSession.createDataFrame([], "chrom string, pos bigint, sample_id string, depth int")
+    u = usable(aln).filter(F.col("sample_id").isin(*library_list))
     pts = placed_positions(u, regions, keep=["sample_id", "chrom", "pos"])
-    counts = pts.groupBy("chrom", "pos").agg(
-        F.array(*[F.count_if(F.col("sample_id") == s).cast("int") for s in library_list]).alias("_d"))
-    libs = F.array(*[F.lit(s) for s in library_list])
-    return counts.select("chrom", "pos", F.inline(F.arrays_zip(libs.alias("sample_id"), F.col("_d").alias("depth"))))
+    counts = pts.groupBy("chrom", "pos", "sample_id").agg(F.count("*").cast("int").alias("_n"))
+    per_pos = counts.groupBy("chrom", "pos").agg(
+        F.map_from_entries(F.collect_list(F.struct("sample_id", "_n"))).alias("_m"))
+    libs = F.array(*[F.lit(x) for x in library_list])
+    return per_pos.select("chrom", "pos", F.explode(libs).alias("sample_id"), "_m").select(
+        "chrom", "pos", "sample_id",
+        F.coalesce(F.try_element_at(F.col("_m"), F.col("sample_id")), F.lit(0)).cast("int").alias("depth"))
 
 
 def library_medians(depth: DataFrame, library_list: list[str]) -> DataFrame:
