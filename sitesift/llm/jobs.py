@@ -2,17 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitesift.llm.mixing import mixed
 from sitesift.llm.ngram_join import similarity_classes
-from sitesift.session import ship_package
+from sitesift.llm.packing import packed_sequences
+from sitesift.llm.pseudonyms import pseudonymise
+from sitesift.llm.quality import with_quality
+from sitesift.llm.token_files import read_token_files, write_token_files
+from sitesift.llm.tokens import read_tokenizer, with_token_counts
+from sitesift.session import ensure_checkpoint_dir, materialize, ship_package
+
+#: Tokens in a training sequence.
+SEQUENCE = 2048
+#: Id that ends a document in token files.
+END_ID = 1
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def pseudonym_key() -> bytes:
+    """The secret key of pseudonyms, from PSEUDONYM_KEY; without it a fixed key serves for trials only."""
+    return os.environ.get("PSEUDONYM_KEY", "trial key").encode()[:64]
+
+
+def topic(text: Column) -> Column:
+    """A coarse topic from surface cues: legal notices, contact details, tables, prose."""
+    return (F.when(text.rlike("(?i)licen[sc]e|copyright"), "legal").when(text.rlike(r"[\w.]@\w|\+\d"), "contact")
+            .when(text.contains(" | "), "table").otherwise("prose"))
+
+
 def documents_by_similarity_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents it is nearly equal to (3-word n-grams, Jaccard 0.9)."""
     ship_package(spark)
-    return similarity_classes(_table(spark, data_dir, "documents"), width=3, percent=90)
+    return similarity_classes(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def documents_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape counts, histogram distances and the quality verdict of every document."""
+    return with_quality(table(spark, data_dir, "documents")).select("doc_id", "quality.*")
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced, and where."""
+    ship_package(spark)
+    return pseudonymise(table(spark, data_dir, "documents"), pseudonym_key())
+
+
+def documents_as_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and list what the files hold."""
+    ship_package(spark)
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    write_token_files(table(spark, data_dir, "documents"), path, tokenizer(), END_ID)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Training sequences of ``docs``; documents that differ in case and white space only never share one."""
+    plain = F.lower(F.regexp_replace(F.col("text"), r"\s+", " "))
+    lengths = with_token_counts(docs, tokenizer(), "doc_id", "source", F.xxhash64(plain).alias("cluster"))
+    return packed_sequences(materialize(lengths, "lengths"), SEQUENCE)
+
+
+def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    ship_package(spark)
+    return pack_documents(table(spark, data_dir, "documents"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents drawn so that small sources, languages and topics weigh more than their size."""
+    text = F.coalesce("text", F.lit(""))
+    return mixed(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(text)}, F.length(text))
+
+
+def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for training, with their cell and probability."""
+    return mix_documents(table(spark, data_dir, "documents")).select("doc_id", "mix.*")

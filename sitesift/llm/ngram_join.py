@@ -3,9 +3,11 @@
 The join follows prefix filtering. All n-grams get one global order, rare ones
 first. Two sets that are similar enough must share an n-gram among the first few
 of each (the prefix), so only prefixes are shuffled and joined. Pairs that their
-sizes (length filter), the places of the shared n-gram (positional filter) or
-the spread of their n-grams over hash ranges (suffix filter) rule out are
-dropped before any set is read; each remaining pair is verified once on whole sets.
+sizes (length filter), the places of the shared n-gram (positional filter) or a
+lower bound on how many n-grams differ (suffix filter) rule out are dropped
+inside the joins; each remaining pair is verified once on whole sets. The bound
+comes from parity sketches: every n-gram flips one of 256 bits, so two sets
+differ in at least as many n-grams as their sketches differ in bits.
 
 Groups of copies do not turn into all their pairs. Documents with equal n-gram
 sets are one node. Each prefix n-gram's nodes are first compared with one of
@@ -31,30 +33,31 @@ from sitesift.session import materialize
 COUNTERS = 1 << 20
 #: Bits of the table that marks documents whose sets are needed.
 MARKS = 1 << 24
-#: Hash ranges that the suffix filter compares.
-RANGES = 32
+#: 64-bit words of the parity sketch that the suffix filter compares.
+SKETCH = 4
 
 
 def _set_features(width: int):
-    """Per text: set size, a hash of the set and its spread; at the end one table of n-gram counts."""
+    """Per text: set size, a hash of the set and its parity sketch; at the end one table of n-gram counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
-            size, node, spread = [0] * len(batch), [None] * len(batch), [None] * len(batch)
+            size, node, sketch = [0] * len(batch), [None] * len(batch), [None] * len(batch)
             for row, grams in shingle_sets(batch["text"], width):
                 if len(grams):
                     np.add.at(counts, (grams & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
                     size[row] = len(grams)
                     node[row] = set_hash(grams)
-                    spread[row] = np.bincount((grams >> np.uint64(59)).astype(np.int64), minlength=RANGES)
+                    odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH) & 1
+                    sketch[row] = np.packbits(odd.astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                 pa.array(spread, pa.list_(pa.int32())), pa.nulls(len(batch), pa.binary())],
-                ["id", "size", "node", "spread", "counts"])
+                 pa.array(sketch, pa.list_(pa.int64())), pa.nulls(len(batch), pa.binary())],
+                ["id", "size", "node", "sketch", "counts"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-             pa.nulls(1, pa.list_(pa.int32())), pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())],
-            ["id", "size", "node", "spread", "counts"])
+             pa.nulls(1, pa.list_(pa.int64())), pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())],
+            ["id", "size", "node", "sketch", "counts"])
     return run
 
 
@@ -126,6 +129,12 @@ def _may_link(percent: int):
                   f" and ({common}) * {100 + percent} >= {percent} * ({a} + {b})")
 
 
+def _few_differ(percent: int):
+    """Suffix filter: the sketches of a and b do not prove that too many n-grams differ."""
+    differ = " + ".join(f"bit_count(a_sketch[{k}] ^ b_sketch[{k}])" for k in range(SKETCH))
+    return F.expr(f"({differ}) * {100 + percent} <= {100 - percent} * (a_size + b_size)")
+
+
 def _sided(entries: DataFrame, side: str, *keep: str) -> DataFrame:
     return entries.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "size", "place", *keep)])
 
@@ -135,10 +144,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     sc = pairs.sparkSession.sparkContext
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("key").alias(f"{side}_key"),
-                                        F.col("size").alias(f"{side}_size"), F.col("spread").alias(f"{side}_spread")), side)
-    most = F.aggregate(F.zip_with("a_spread", "b_spread", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+                                        F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
     needed = percent * (F.col("a_size") + F.col("b_size"))
-    pairs = materialize(pairs.where(most * (100 + percent) >= needed).drop("a_spread", "b_spread"), "pairs")
+    pairs = materialize(pairs.where(_few_differ(percent)).drop("a_sketch", "b_sketch"), "pairs")
     keys = pairs.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
     marks = sc.broadcast(_marks(keys))
     sets = docs.mapInArrow(_marked_sets(width, marks), "key long, grams array<long>")
@@ -162,7 +170,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     sc = docs.sparkSession.sparkContext
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     features = materialize(docs.mapInArrow(
-        _set_features(width), "id long, size long, node long, spread array<int>, counts binary"), "sets")
+        _set_features(width), "id long, size long, node long, sketch array<long>, counts binary"), "sets")
     rows = features.where("size is not null").drop("counts")
     counts = _total_counts(features)
     classes = sc.broadcast(np.ceil(4 * np.log2(1 + counts.astype(np.float64))).astype(np.uint8))
@@ -172,7 +180,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_co
                                         F.max("node").alias("last")).where("first.node < last")
     shared = materialize(entries.join(lists.select("gram", "first"), "gram").distinct(), "prefixes")
     nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min(F.struct(F.xxhash64("id").alias("key"), "size", "spread")).alias("x"))
+             .agg(F.min(F.struct(F.xxhash64("id").alias("key"), "size", "sketch")).alias("x"))
              .select("node", "x.*"))
     texts = docs.select(F.xxhash64("id").alias("key"), "text")
 
@@ -187,14 +195,15 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     entries = (shared.drop("first").join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = entries.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    entries = materialize(entries.join(mixed.select("gram"), "gram", "left_semi"), "prefixes")
-    rest = (_sided(entries, "a", "component").join(_sided(entries, "b", "component"), "gram")
-            .where(F.col("a_component") < F.col("b_component")).where(_may_link(percent))
+    entries = materialize(entries.join(mixed.select("gram"), "gram", "left_semi")
+                          .join(nodes.select("node", "sketch"), "node"), "prefixes")
+    rest = (_sided(entries, "a", "component", "sketch").join(_sided(entries, "b", "component", "sketch"), "gram")
+            .where(F.col("a_component") < F.col("b_component")).where(_may_link(percent)).where(_few_differ(percent))
             .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
     more = _verified(rest.join(star, ["a", "b"], "left_anti"), nodes, texts, width, percent)
     found = materialize(connected_components(links.unionByName(more), "a", "b"), "classes")
 
-    classed = rows.drop("spread").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classed = rows.drop("sketch").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = (classed.where("node is not null").groupBy("component").agg(F.min("id").alias("least")))
     return (classed.join(least, "component", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
