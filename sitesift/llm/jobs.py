@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesift.llm.licenses import documents_with_licenses
+from sitesift.llm.line_dedup import without_repeats
 from sitesift.llm.mixing import mixed
 from sitesift.llm.ngram_join import similarity_classes
 from sitesift.llm.packing import packed_sequences
@@ -91,3 +93,15 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for training, with their cell and probability."""
     return mix_documents(table(spark, data_dir, "documents")).select("doc_id", "mix.*")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents already have."""
+    ship_package(spark)
+    return without_repeats(table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    ship_package(spark)
+    return documents_with_licenses(table(spark, data_dir, "documents"))

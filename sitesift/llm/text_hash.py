@@ -115,3 +115,11 @@ def set_hash(values: np.ndarray) -> int:
     """One signed 64-bit hash of a set of hashes, whatever their order."""
     total = np.array([len(values)], dtype=np.uint64) + np.add.reduce(mix(values), keepdims=True)
     return int(mix(total).view(np.int64)[0])
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[start:end]`` of 64-bit values, order included."""
+    power, inverse = _powers(1 << max(21, int(len(values)).bit_length()))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
