@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesift.session import materialize
+
 #: Frequent words of English, German, French and Spanish.
 COMMON_WORDS = ("the of and to in is that for "
                 "der die und das von den ist mit "
@@ -122,7 +124,7 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     reference over all languages. Rows are neither added nor lost; a column
     already named ``quality`` is replaced.
     """
-    references = language_references(docs, text_col, lang_col)
+    references = materialize(language_references(docs, text_col, lang_col), "references")
     known = F.broadcast(references.where("lang is not null and lang != ''").select(
         F.col("lang").alias("_ref_lang"), F.struct("c", "w").alias("_own")))
     overall = F.broadcast(references.where("lang is null").select(F.struct("c", "w").alias("_all")))
