@@ -24,6 +24,15 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts of a word that a lower-casing tokenizer encodes on their own."""
+    core, mark = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")
+    if not core.isalpha():
+        return (word,)
+    core = core.lower() if core.isascii() else core
+    return (core, mark) if mark else (core,)
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The worker's encoder, shared by the tasks that it runs one after another."""
@@ -33,8 +42,8 @@ def encoder(definition: str) -> Encoder:
 class Encoder:
     """Encodes texts word by word and remembers words.
 
-    For tokenizers that drop white space, so that no token reaches across a space
-    or line break and a word's ids do not depend on its neighbours.
+    For tokenizers that lower-case texts, drop white space and keep letters apart from
+    marks, so that a word's ids do not depend on its neighbours.
     """
 
     def __init__(self, definition: str):
@@ -57,9 +66,14 @@ class Encoder:
     def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, dtype="<u4").tobytes()
+        new = set(chain.from_iterable(texts)).difference(self.known)
+        # A word in letters has the ids of its lower-case form, and a mark after it has ids of its own.
+        forms = {word: _parts(word) for word in new}
+        unseen = list(set(chain.from_iterable(forms.values())).difference(self.known))
+        for part, got in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            self.known[part] = np.array(got.ids, dtype="<u4").tobytes()
+        for word, parts in forms.items():
+            self.known[word] = b"".join([self.known[p] for p in parts])
         for words in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
 
