@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitesift.llm.text_hash import SLAB_BYTES
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -51,6 +51,9 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Yield each text's ids; a null text has none."""
@@ -69,14 +72,26 @@ class Encoder:
         new = set(chain.from_iterable(texts)).difference(self.known)
         # A word in letters has the ids of its lower-case form, and a mark after it has ids of its own.
         forms = {word: _parts(word) for word in new}
-        unseen = list(set(chain.from_iterable(forms.values())).difference(self.known))
-        for part, got in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+        unseen = set(chain.from_iterable(forms.values())).difference(self.known)
+        self._learn_letters([part for part in unseen if part.isalpha()])
+        rest = list(unseen.difference(self.known))
+        for part, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[part] = np.array(got.ids, dtype="<u4").tobytes()
         for word, parts in forms.items():
             self.known[word] = b"".join([self.known[p] for p in parts])
         for words in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words in letters as one text; each ends with a token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(words):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end
+
 
 def with_token_counts(docs: DataFrame, tokenizer: str, *columns, text_col: str = "text",
                       count_col: str = "n_tokens") -> DataFrame:
