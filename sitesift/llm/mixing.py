@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitesift.operators.broadcast import bounded_broadcast
 from sitesift.session import materialize
 
-MAX_ROUNDS, TOLERANCE = 12, 0.01
+MAX_ROUNDS, TOLERANCE = 8, 0.02
 
 
 def tempered_targets(cells: DataFrame, column: str, power: float = 0.7) -> DataFrame:
@@ -27,29 +27,29 @@ def tempered_targets(cells: DataFrame, column: str, power: float = 0.7) -> DataF
 def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float) -> DataFrame:
     """``cells`` with ``probability``: their weights meet all targets, and sum to ``keep_share`` of all tokens.
 
-    Fitting stops when no total is off by more than a hundredth, or after
-    ``MAX_ROUNDS``; targets that the cells cannot fill stay partly unfilled.
+    Fitting stops when no total is off by more than two hundredths, or after
+    ``MAX_ROUNDS``; targets that the cells cannot fill stay partly unfilled. The
+    weights are stored after each step, so plans stay small however many rounds it takes.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return cells.withColumn("probability", F.lit(0.0))
     cells = cells.withColumn("weight", F.col("tokens") * keep_share)
     for _ in range(MAX_ROUNDS):
-        worst = F.lit(0.0)
+        off = 0.0
         for column, target in targets.items():
-            sums = cells.groupBy(F.col(column).alias("value")).agg(F.sum("weight").alias("sum"))
-            factors = sums.join(target, F.expr("value <=> target_value")).select(
-                "value", (F.col("share") * keep_share * total / F.col("sum")).alias("factor"))
-            cells = (cells.join(factors, F.col(column).eqNullSafe(F.col("value")), "left").drop("value")
-                     .withColumn("weight", F.least("tokens", F.col("weight") * F.coalesce("factor", F.lit(1.0))))
-                     .withColumnRenamed("factor", f"_{column}"))
-            worst = F.greatest(worst, F.abs(F.coalesce(F.col(f"_{column}"), F.lit(1.0)) - 1))
-        stored = materialize(cells.withColumn("off", worst).drop(*[f"_{c}" for c in targets]), "cells")
-        off = stored.agg(F.max("off")).first()[0]
-        cells = stored.drop("off")
+            factors = (cells.groupBy(F.col(column).alias("value")).agg(F.sum("weight").alias("sum"))
+                       .join(target, F.expr("value <=> target_value"))
+                       .select("value", (F.col("share") * keep_share * total / F.col("sum")).alias("factor")))
+            factor = F.coalesce("factor", F.lit(1.0))
+            stored = materialize(cells.join(factors, F.col(column).eqNullSafe(F.col("value")), "left").select(
+                *targets, "tokens", F.least("tokens", F.col("weight") * factor).alias("weight"),
+                F.abs(factor - 1).alias("off")), "cells")
+            off = max(off, stored.agg(F.max("off")).first()[0])
+            cells = stored.drop("off")
         if off < TOLERANCE:
             break
-    return cells.withColumn("probability", F.col("weight") / F.col("tokens")).drop("weight")
+    return cells.select(*targets, (F.col("weight") / F.col("tokens")).alias("probability"))
 
 
 def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, keep_share: float = 0.7,
@@ -66,8 +66,9 @@ def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, keep_shar
         F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens")))
     cells = materialize(marked.select("mix.*").where("tokens > 0").groupBy(*columns).agg(F.sum("tokens").alias("tokens")),
                         "cells")
-    targets = {c: ((targets or {}).get(c) or tempered_targets(cells, c)).withColumnRenamed("value", "target_value")
-               for c in columns}
+    given = targets or {}
+    targets = {c: materialize((given[c] if c in given else tempered_targets(cells, c))
+                              .select(F.col("value").alias("target_value"), "share"), "targets") for c in columns}
     cells = fitted_cells(cells, targets, keep_share).select(
         F.struct(*columns).alias("_cell"), F.col("probability").alias("_probability"))
     same = [F.col("mix")[c].eqNullSafe(F.col("_cell")[c]) for c in columns]
