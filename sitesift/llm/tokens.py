@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitesift.llm.text_hash import SLAB_BYTES
 
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 
 
 def read_tokenizer(path: str) -> str:
