@@ -10,8 +10,7 @@ comes from parity sketches: every n-gram flips one of 256 bits, so two sets
 differ in at least as many n-grams as their sketches differ in bits.
 
 Groups of copies do not turn into all their pairs. Documents with equal n-gram
-sets are one node. Each prefix n-gram's nodes are first compared with one of
-them only; after that, just the nodes that are still in different components
+sets are one node. Nodes are first compared with a few others each; after that, just the nodes that are still in different components
 are compared with one another, so no link that could join two components is lost.
 """
 
@@ -26,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.llm.components import connected_components
-from sitesift.llm.text_hash import set_hash, shingle_sets
+from sitesift.llm.text_hash import mix, set_hash, shingle_sets
 from sitesift.session import materialize
 
 #: Counters of the n-gram frequency table, fixed so that its size does not grow with the input.
 COUNTERS = 1 << 20
 #: Bits of the table that marks documents whose sets are needed.
 MARKS = 1 << 24
+#: Masks that reorder nodes; each order gives a group of near copies another node to be compared with.
+ORDERS = [int(x) for x in (mix(np.arange(1, 7, dtype=np.uint64)) >> np.uint64(1))]
 #: 64-bit words of the parity sketch that the suffix filter compares.
 SKETCH = 4
 
@@ -146,7 +147,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("key").alias(f"{side}_key"),
                                         F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
     needed = percent * (F.col("a_size") + F.col("b_size"))
-    pairs = materialize(pairs.where(_few_differ(percent)).drop("a_sketch", "b_sketch"), "pairs")
+    similar_size = F.expr(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
+    pairs = materialize(pairs.where(similar_size).where(_few_differ(percent)).drop("a_sketch", "b_sketch"), "pairs")
     keys = pairs.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
     marks = sc.broadcast(_marks(keys))
     sets = docs.mapInArrow(_marked_sets(width, marks), "key long, grams array<long>")
@@ -156,6 +158,22 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     return materialize(both.where(common * (100 + percent) >= needed).select("a", "b"), "links")
 
 
+def _first_partners(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node b with up to ``len(ORDERS)`` nodes that it shares a prefix n-gram with.
+
+    Each order names one node per n-gram, the same for most of a group of near
+    copies; the group is connected through these nodes at a cost that grows with its size only.
+    """
+    firsts = [f"struct({k} as k, min(node ^ {order}) ^ {order} as a)" for k, order in enumerate(ORDERS)]
+    leads = shared.groupBy("gram").agg(F.expr(f"array({', '.join(firsts)})").alias("leads"))
+    # Of the nodes that an order names, the one that shares most of b's prefix is the likeliest to link.
+    counts = (shared.select("gram", F.col("node").alias("b")).join(leads, "gram")
+              .select("b", F.explode("leads").alias("lead")).where("lead.a != b")
+              .groupBy("b", "lead").agg(F.count("*").alias("n")))
+    return (counts.groupBy("b", "lead.k").agg(F.max(F.struct("n", "lead.a")).alias("best"))
+            .select("best.a", "b").distinct())
+
+
 def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
@@ -176,23 +194,18 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     classes = sc.broadcast(np.ceil(4 * np.log2(1 + counts.astype(np.float64))).astype(np.uint8))
     entries = (docs.select("text").mapInArrow(_prefixes(width, percent, classes),
                                               "gram long, node long, size int, place int"))
-    lists = entries.groupBy("gram").agg(F.min(F.struct("node", "size", "place")).alias("first"),
-                                        F.max("node").alias("last")).where("first.node < last")
-    shared = materialize(entries.join(lists.select("gram", "first"), "gram").distinct(), "prefixes")
+    lists = entries.groupBy("gram").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    shared = materialize(entries.join(lists.select("gram"), "gram").distinct(), "prefixes")
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.min(F.struct(F.xxhash64("id").alias("key"), "size", "sketch")).alias("x"))
              .select("node", "x.*"))
     texts = docs.select(F.xxhash64("id").alias("key"), "text")
 
-    star = (shared.select(F.col("node").alias("b_node"), F.col("size").alias("b_size"), F.col("place").alias("b_place"),
-                          F.col("first.node").alias("a_node"), F.col("first.size").alias("a_size"),
-                          F.col("first.place").alias("a_place"))
-            .where(F.col("a_node") != F.col("b_node")).where(_may_link(percent))
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+    star = _first_partners(shared)
     links = _verified(star, nodes, texts, width, percent)
     found = materialize(connected_components(links, "a", "b"), "classes")
 
-    entries = (shared.drop("first").join(found, "node", "left")
+    entries = (shared.join(found, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = entries.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     entries = materialize(entries.join(mixed.select("gram"), "gram", "left_semi")
