@@ -6,7 +6,7 @@ mismap matrix); ``write_*`` functions put them on disk as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.jobs.sites import analysis
@@ -20,6 +20,11 @@ ANNOTATION_HEADER = [
 ]
 
 
+def six_places(value: Column | str) -> Column:
+    """A number with six decimals and no thousands separators."""
+    return F.translate(F.format_number(value, 6), ",", "")
+
+
 def vcf_lines(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
     """Header lines and the ranked body lines of the filtered, annotated VCF."""
     a = analysis(spark, data_dir)
@@ -30,11 +35,11 @@ def vcf_lines(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]
     fmt = F.transform("calls", lambda c: F.concat_ws(
         ":", F.coalesce(c["call"]["gt"], F.lit("./.")),
         F.coalesce(c["call"]["dp"].cast("string"), F.lit(".")),
-        F.coalesce(F.format_number(c["mmct"], 6), F.lit("."))))
+        F.coalesce(six_places(c["mmct"]), F.lit("."))))
     line = F.concat_ws(
         "\t", "chrom", F.col("pos").cast("string"), F.lit("."), "ref", "alt",
         F.coalesce(F.col("qual").cast("string"), F.lit(".")), F.lit("PASS"),
-        F.concat_ws(";", "info", F.concat(F.lit("MMMCT="), F.format_number("mmmct", 6)),
+        F.concat_ws(";", "info", F.concat(F.lit("MMMCT="), six_places("mmmct")),
                     F.concat(F.lit("NDP="), F.col("ndp").cast("string"))),
         F.lit("GT:DP:MMCT"), F.array_join(fmt, "\t"))
     first = a.target_site_mm().select(F.col("t_calls.sample").alias("s")).first()

@@ -311,9 +311,11 @@ def trim_summary(trimmed: DataFrame) -> DataFrame:
         F.count_if(F.col("mate") == 1).alias("_n1"), F.count_if(F.col("mate") == 2).alias("_n2"),
         F.max(F.when(F.col("mate") == 1, F.col("survives").cast("int"))).alias("_s1"),
         F.max(F.when(F.col("mate") == 2, F.col("survives").cast("int"))).alias("_s2"))
-    p = p.filter((F.col("_n1") > 0) & (F.col("_n2") > 0))
+    # Orphans are left out by the counts, not by a filter: a lane that has nothing else keeps its row.
+    paired = (F.col("_n1") > 0) & (F.col("_n2") > 0)
+    p = p.withColumn("_s1", F.when(paired, F.col("_s1"))).withColumn("_s2", F.when(paired, F.col("_s2")))
     g = p.groupBy("fastq_id").agg(
-        F.count("*").alias("input_pairs"),
+        F.count_if(paired).alias("input_pairs"),
         F.count_if((F.col("_s1") == 1) & (F.col("_s2") == 1)).alias("both_surviving"),
         F.count_if((F.col("_s1") == 1) & (F.col("_s2") == 0)).alias("forward_only"),
         F.count_if((F.col("_s1") == 0) & (F.col("_s2") == 1)).alias("reverse_only"),

@@ -128,17 +128,25 @@ class Cohort:
                       self.libraries)
 
 
+def collect_sheet(df: DataFrame, what: str) -> list:
+    """Collect a table with at most a row per library or individual; a larger one is an error, never cut."""
+    rows = df.limit(MAX_SHEET_ROWS + 1).collect()
+    if len(rows) > MAX_SHEET_ROWS:
+        raise ValueError(f"more than {MAX_SHEET_ROWS} {what}")
+    return rows
+
+
 def collect_cohort(sheet: DataFrame) -> Cohort:
     """Collect library ids per individual; refuses anything that is not sheet-sized."""
     libs = library_ids(sheet)
-    rows = libs.limit(MAX_SHEET_ROWS + 1).collect()
-    if len(rows) > MAX_SHEET_ROWS:
-        raise ValueError(f"sample sheet has more than {MAX_SHEET_ROWS} libraries")
+    rows = collect_sheet(libs, "libraries in the sample sheet")
     by_ind: dict[str, dict[str, str]] = {}
     for r in sorted(rows, key=lambda r: r["sample_id"]):
         slot = by_ind.setdefault(r["individual_id"], {})
         role = "target" if r["targetlib"] else "control"
-        slot.setdefault(role, r["sample_id"])
+        if slot.setdefault(role, r["sample_id"]) != r["sample_id"]:
+            raise ValueError(f"individual {r['individual_id']} has two {role} libraries: "
+                             f"{slot[role]} and {r['sample_id']}")
     individuals = tuple(Individual(ind, v.get("target"), v.get("control"))
                         for ind, v in sorted(by_ind.items()))
     return Cohort(individuals, tuple(sorted(r["sample_id"] for r in rows)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitesift.operators import mismap as mm
 from sitesift.operators.intervals import regions_of_kind
 from sitesift.operators.samples import (
-    MAX_SHEET_ROWS, Cohort, collect_cohort, collect_ratios, library_sizes,
+    Cohort, collect_cohort, collect_ratios, collect_sheet, library_sizes,
 )
 from sitesift.operators.sites import (
     basic_filter_pass, single_record_sites, with_allele_stats,
@@ -116,7 +116,7 @@ class ParalogAnalysis:
     @cached_property
     def limits(self) -> dict[str, float]:
         """Per-individual depth limits, collected (one row per individual at most)."""
-        rows = self.thresholds().limit(MAX_SHEET_ROWS + 1).collect()
+        rows = collect_sheet(self.thresholds(), "depth thresholds")
         return {r["individual_id"]: float(r["max_gdepth"]) for r in rows}
 
     def individuals_without_threshold(self) -> list[str]:
@@ -128,7 +128,7 @@ class ParalogAnalysis:
         # table rather than from a second scan of the raw shards.
         names = (self.site_mm.filter(F.col("in_target")).select(F.explode("t_calls.sample").alias("sample_id"))
                  .distinct())
-        samples = {r["sample_id"] for r in names.limit(MAX_SHEET_ROWS + 1).collect()}
+        samples = {r["sample_id"] for r in collect_sheet(names, "sample names in the target calls")}
         missing = sorted(i.individual_id for i in self.cohort.with_target
                          if i.target_sample in samples and i.individual_id not in self.limits)
         if missing:

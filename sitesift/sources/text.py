@@ -26,8 +26,14 @@ HEADER_BROADCAST_MAX = 1_000_000
 # ------------------------------------------------------------ delimited text
 
 def read_sample_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The sample sheet CSV (header row; bam and library_size optional)."""
-    return spark.read.csv(path, header=True, schema=SCHEMAS["sample_sheet"])
+    """The sample sheet CSV; columns are found by their header names, bam and library_size may be absent."""
+    raw = spark.read.csv(path, header=True)
+    optional = {"bam", "library_size"}
+    missing = [f.name for f in SCHEMAS["sample_sheet"] if f.name not in raw.columns and f.name not in optional]
+    if missing:
+        raise ValueError(f"sample sheet lacks column(s): {', '.join(missing)}")
+    return raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in SCHEMAS["sample_sheet"]])
 
 
 def read_populations_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -81,17 +87,32 @@ def long_to_matrix(long: DataFrame, ids: list[str], value: str, id_name: str = "
             .pivot(id_name, ids).agg(F.first(value)))
 
 
+def _lines_by_file(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+
+
 # ---------------------------------------------------------------- alignments
 
 def read_sam(spark: SparkSession, path: str, sample_id: str | None = None) -> DataFrame:
-    """SAM text records; the library is the file's read-group sample or ``sample_id``."""
-    lines = spark.read.text(path)
-    body = lines.filter(~F.col("value").startswith("@")).select(F.split("value", "\t").alias("f"))
-    sample = F.lit(sample_id) if sample_id is not None else F.lit(None).cast("string")
+    """SAM text records; the library is ``sample_id``, else the sample of the record's read group.
+
+    Read groups are looked up in the record's own file. A record without an RG tag
+    gets the file's sample if the file names just one.
+    """
+    lines = _lines_by_file(spark, path)
+    header = F.col("value").rlike(r"^@[A-Z]{2}(\t|$)")
+    body = lines.filter(~header)
+    sample = F.lit(sample_id).cast("string")
     if sample_id is None:
-        rg = (lines.filter(F.col("value").startswith("@RG"))
-              .select(F.regexp_extract("value", r"\tSM:([^\t]*)", 1).alias("sm")).limit(1).collect())
-        sample = F.lit(rg[0]["sm"] if rg else None).cast("string")
+        group, name = (F.regexp_extract("value", rf"\t{tag}:([^\t]*)", 1) for tag in ("ID", "SM"))
+        groups = (lines.filter(header & F.col("value").startswith("@RG")).groupBy("file")
+                  .agg(F.map_from_entries(F.collect_set(F.struct(group, name))).alias("groups"),
+                       F.min(name).alias("least"), F.max(name).alias("most")))
+        body = body.join(groups, "file", "left")
+        sample = F.coalesce(F.col("groups")[F.regexp_extract("value", r"\tRG:Z:([^\t]*)", 1)],
+                            F.when(F.col("least") == F.col("most"), F.col("least")))
+    body = body.select(F.split("value", "\t").alias("f"), sample.alias("sample"))
+    sample = F.col("sample")
     f = F.col("f")
     mate_chrom = F.when(f[6] == "=", f[2]).when(f[6] == "*", F.lit(None)).otherwise(f[6])
     return body.select(
@@ -107,31 +128,31 @@ def read_sam(spark: SparkSession, path: str, sample_id: str | None = None) -> Da
 def read_vcf(spark: SparkSession, path: str) -> DataFrame:
     """Multi-sample VCF text as genotype records (the layout of target_calls).
 
-    Sample names come from the '#CHROM' header line; each call's GT, DP, GQ and
+    Sample names come from the '#CHROM' header line of the record's own file; each call's GT, DP, GQ and
     PL are looked up by the record's FORMAT keys. Missing values become NULL.
     """
-    lines = spark.read.text(path)
-    header = lines.filter(F.col("value").startswith("#CHROM")).limit(1).collect()
-    names = header[0]["value"].split("\t")[9:] if header else []
-    body = lines.filter(~F.col("value").startswith("#")).select(F.split("value", "\t").alias("f"))
+    lines = _lines_by_file(spark, path)
+    headers = (lines.filter(F.col("value").startswith("#CHROM")).groupBy("file")
+               .agg(F.split(F.min("value"), "\t").alias("h")))
+    body = (lines.filter(~F.col("value").startswith("#")).join(headers, "file", "left")
+            .select(F.split("value", "\t").alias("f"), F.coalesce("h", F.array().cast("array<string>")).alias("h")))
     f = F.col("f")
-    keys = F.split(f[8], ":")
+    keys = F.split(F.get(f, F.lit(8)), ":")
 
     def field(parts: Column, key: str, keep_dot: bool = False) -> Column:
         i = F.array_position(keys, key)
         v = F.when(i > 0, F.try_element_at(parts, i.cast("int")))
         return v if keep_dot else F.when(v != ".", v)
 
-    def call(name: str, idx: int) -> Column:
-        parts = F.split(f[9 + idx], ":")
+    def call(name: Column, value: Column) -> Column:
+        parts = F.split(value, ":")
         pl = field(parts, "PL")
-        return F.struct(F.lit(name).alias("sample"), field(parts, "GT", keep_dot=True).alias("gt"),
+        return F.struct(name.alias("sample"), field(parts, "GT", keep_dot=True).alias("gt"),
                         field(parts, "DP").try_cast("int").alias("dp"), field(parts, "GQ").try_cast("int").alias("gq"),
                         F.when(pl.isNotNull(), F.transform(F.split(pl, ","), lambda x: x.try_cast("int")))
                         .alias("pl"))
 
-    calls = F.array(*[call(n, i) for i, n in enumerate(names)]) if names else F.array().cast(
-        SCHEMAS["target_calls"]["calls"].dataType)
+    calls = F.zip_with(F.slice("h", 10, 1 << 30), F.slice(f, 10, 1 << 30), call)
     return body.select(f[0].alias("chrom"), f[1].cast("bigint").alias("pos"), f[3].alias("ref"), f[4].alias("alt"),
                        F.when(f[5] != ".", f[5].try_cast("double")).alias("qual"), f[7].alias("info"),
                        calls.alias("calls"))
@@ -162,7 +183,8 @@ def read_fastq(spark: SparkSession, path: str, fastq_id: Column | None = None, m
     """FASTQ records (name, seq, '+', qual) as reads; a quality line may start with '@'.
 
     Records are told apart by line number, never by the '@' prefix. The lane
-    id defaults to the file name without its FASTQ extensions.
+    id defaults to the file name without its FASTQ extensions. Mate 2 is marked by
+    '/2' or ' 2:' in the read name or by the file name.
     """
     lines = numbered_lines(spark, path).withColumn("_rec", F.floor(F.col("line_no") / 4)) \
         .withColumn("_k", (F.col("line_no") % 4).cast("int"))
@@ -173,7 +195,9 @@ def read_fastq(spark: SparkSession, path: str, fastq_id: Column | None = None, m
     name = F.regexp_replace(F.split(F.substring("_name", 2, 1 << 20), " ")[0], r"\s+$", "")
     lane = fastq_id if fastq_id is not None else F.regexp_replace(
         F.element_at(F.split("file", "/"), -1), r"(_R?[12])?(_001)?\.f(ast)?q(\.gz)?$", "")
-    m = F.lit(mate) if mate is not None else F.when(name.endswith("/2"), F.lit(2)).otherwise(F.lit(1))
+    second = (name.endswith("/2") | F.col("_name").rlike(r"^\S+\s+2:")
+              | F.col("file").rlike(r"_R?2(_001)?\.f(ast)?q(\.gz)?$"))
+    m = F.lit(mate) if mate is not None else F.when(second, F.lit(2)).otherwise(F.lit(1))
     return recs.select(lane.alias("fastq_id"), name.alias("read_name"), m.cast("tinyint").alias("mate"),
                        "seq", "qual")
 
