@@ -10,8 +10,9 @@ comes from parity sketches: every n-gram flips one of 256 bits, so two sets
 differ in at least as many n-grams as their sketches differ in bits.
 
 Groups of copies do not turn into all their pairs. Documents with equal n-gram
-sets are one node. Nodes are first compared with a few others each; after that, just the nodes that are still in different components
-are compared with one another, so no link that could join two components is lost.
+sets are one node. Nodes are first compared with a few others each; after that,
+just the nodes that are still in different components are compared with one
+another, so no link that could join two components is lost.
 """
 
 from __future__ import annotations
@@ -201,7 +202,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, id_co
              .select("node", "x.*"))
     texts = docs.select(F.xxhash64("id").alias("key"), "text")
 
-    star = _first_partners(shared)
+    star = materialize(_first_partners(shared), "partners")
     links = _verified(star, nodes, texts, width, percent)
     found = materialize(connected_components(links, "a", "b"), "classes")
 
