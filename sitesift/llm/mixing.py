@@ -29,24 +29,25 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], keep_share: fl
 
     Fitting stops when no total is off by more than two hundredths, or after
     ``MAX_ROUNDS``; targets that the cells cannot fill stay partly unfilled. The
-    weights are stored after each step, so plans stay small however many rounds it takes.
+    weights are stored after each round, so plans stay small however many it takes.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
         return cells.withColumn("probability", F.lit(0.0))
     cells = cells.withColumn("weight", F.col("tokens") * keep_share)
     for _ in range(MAX_ROUNDS):
-        off = 0.0
+        step = cells.withColumn("off", F.lit(0.0))
         for column, target in targets.items():
-            factors = (cells.groupBy(F.col(column).alias("value")).agg(F.sum("weight").alias("sum"))
+            factors = (step.groupBy(F.col(column).alias("value")).agg(F.sum("weight").alias("sum"))
                        .join(target, F.expr("value <=> target_value"))
                        .select("value", (F.col("share") * keep_share * total / F.col("sum")).alias("factor")))
             factor = F.coalesce("factor", F.lit(1.0))
-            stored = materialize(cells.join(factors, F.col(column).eqNullSafe(F.col("value")), "left").select(
+            step = step.join(factors, F.col(column).eqNullSafe(F.col("value")), "left").select(
                 *targets, "tokens", F.least("tokens", F.col("weight") * factor).alias("weight"),
-                F.abs(factor - 1).alias("off")), "cells")
-            off = max(off, stored.agg(F.max("off")).first()[0])
-            cells = stored.drop("off")
+                F.greatest("off", F.abs(factor - 1)).alias("off"))
+        stored = materialize(step, "cells")
+        off = stored.agg(F.max("off")).first()[0]
+        cells = stored.drop("off")
         if off < TOLERANCE:
             break
     return cells.select(*targets, (F.col("weight") / F.col("tokens")).alias("probability"))
