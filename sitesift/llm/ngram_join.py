@@ -93,21 +93,39 @@ def _prefixes(width: int, percent: int, shared_counts):
     return run
 
 
-def _marked_sets(width: int, shared_marks):
-    """Whole sets of the marked documents."""
+def _marked_texts(shared_marks):
+    """Compressed texts of the marked documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared_marks.value
         for batch in batches:
-            keys = batch["key"].to_numpy(zero_copy_only=False)
-            hit = np.flatnonzero(marks[(keys.astype(np.uint64) % np.uint64(MARKS)).astype(np.int64)])
-            some = batch.take(pa.array(hit))
-            sets = [g.astype(np.int64) for _, g in shingle_sets(some["text"], width)] if len(hit) else []
-            for k in range(0, len(sets), 500):
-                part = sets[k:k + 500]
-                offsets = np.cumsum([0, *map(len, part)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [some["key"].slice(k, len(part)), pa.ListArray.from_arrays(offsets, np.concatenate(part))],
-                    ["key", "grams"])
+            keys = batch["key"].to_numpy(zero_copy_only=False).astype(np.uint64)
+            some = batch.filter(pa.array(marks[(keys % np.uint64(MARKS)).astype(np.int64)]))
+            packed = [zlib.compress((t.as_py() or "").encode(), 1) for t in some["text"]]
+            yield pa.RecordBatch.from_arrays([some["key"], pa.array(packed, pa.binary())], ["key", "packed"])
+    return run
+
+
+def _similar_pairs(width: int, percent: int):
+    """The pairs whose whole sets, taken from both texts, are similar enough.
+
+    Rows that repeat an id with another text bring that text along; such a text
+    is told by the hash of its set and left out.
+    """
+    def sets(packed: pa.Array) -> list[np.ndarray]:
+        texts = pa.array([zlib.decompress(p.as_py()).decode() for p in packed], pa.large_string())
+        return [grams for _, grams in shingle_sets(texts, width)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(len(batch), dtype=bool)
+            for k in range(0, len(batch), 100):
+                part = batch.slice(k, 100)
+                pairs = zip(part["a"].to_pylist(), part["b"].to_pylist(), sets(part["a_packed"]), sets(part["b_packed"]))
+                for row, (a, b, x, y) in enumerate(pairs, start=k):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    keep[row] = (common * (100 + percent) >= percent * (len(x) + len(y))
+                                 and set_hash(x) == a and set_hash(y) == b)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -147,16 +165,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("key").alias(f"{side}_key"),
                                         F.col("size").alias(f"{side}_size"), F.col("sketch").alias(f"{side}_sketch")), side)
-    needed = percent * (F.col("a_size") + F.col("b_size"))
     similar_size = F.expr(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
     pairs = materialize(pairs.where(similar_size).where(_few_differ(percent)).drop("a_sketch", "b_sketch"), "pairs")
     keys = pairs.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
     marks = sc.broadcast(_marks(keys))
-    sets = docs.mapInArrow(_marked_sets(width, marks), "key long, grams array<long>")
-    both = (pairs.join(sets.select(F.col("key").alias("a_key"), F.col("grams").alias("a_grams")), "a_key")
-            .join(sets.select(F.col("key").alias("b_key"), F.col("grams").alias("b_grams")), "b_key"))
-    common = F.size(F.array_intersect("a_grams", "b_grams"))
-    return materialize(both.where(common * (100 + percent) >= needed).select("a", "b"), "links")
+    texts = docs.mapInArrow(_marked_texts(marks), "key long, packed binary")
+    both = (pairs.join(texts.select(F.col("key").alias("a_key"), F.col("packed").alias("a_packed")), "a_key")
+            .join(texts.select(F.col("key").alias("b_key"), F.col("packed").alias("b_packed")), "b_key"))
+    similar = both.select("a", "b", "a_packed", "b_packed").mapInArrow(_similar_pairs(width, percent), "a long, b long")
+    return materialize(similar.distinct(), "links")
 
 
 def _first_partners(shared: DataFrame) -> DataFrame:

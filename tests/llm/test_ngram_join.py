@@ -56,3 +56,10 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(4, "a b c d e f"), (4, "a b c d e f"), (None, "A b c d e f"), (9, None)], schema)
     got = sorted((r.doc_id or 0, r.component_id) for r in similarity_classes(docs).collect())
     assert got == [(0, 4), (4, 4), (4, 4), (9, 9)]
+
+
+def test_texts_that_share_an_id_do_not_join_their_classes(spark):
+    one, two = (" ".join(f"{x}{k}" for k in range(60)) for x in "pq")
+    rows = [(5, one), (5, two), (2, one + " end"), (3, two + " end")]
+    got = similarity_classes(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (3, 3), (5, 2), (5, 3)]
