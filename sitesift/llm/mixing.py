@@ -9,7 +9,7 @@ document id alone, so it can be repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesift.operators.broadcast import bounded_broadcast
@@ -35,16 +35,19 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], keep_share: fl
     if not total:
         return cells.withColumn("probability", F.lit(0.0))
     cells = cells.withColumn("weight", F.col("tokens") * keep_share)
+    for column, target in targets.items():
+        share = target.withColumnRenamed("share", f"_share_{column}")
+        cells = cells.join(share, F.col(column).eqNullSafe(F.col("target_value")), "left").drop("target_value")
+    cells = materialize(cells, "cells")
     for _ in range(MAX_ROUNDS):
         step = cells.withColumn("off", F.lit(0.0))
-        for column, target in targets.items():
-            factors = (step.groupBy(F.col(column).alias("value")).agg(F.sum("weight").alias("sum"))
-                       .join(target, F.expr("value <=> target_value"))
-                       .select("value", (F.col("share") * keep_share * total / F.col("sum")).alias("factor")))
-            factor = F.coalesce("factor", F.lit(1.0))
-            step = step.join(factors, F.col(column).eqNullSafe(F.col("value")), "left").select(
-                *targets, "tokens", F.least("tokens", F.col("weight") * factor).alias("weight"),
-                F.greatest("off", F.abs(factor - 1)).alias("off"))
+        for column in targets:
+            # The window spans cells, not documents: one value's combinations with the other columns.
+            now = F.sum("weight").over(Window.partitionBy(column))
+            factor = F.coalesce(F.try_divide(F.col(f"_share_{column}") * keep_share * total, now), F.lit(1.0))
+            step = (step.withColumn("_factor", factor)
+                    .withColumn("weight", F.least("tokens", F.col("weight") * F.col("_factor")))
+                    .withColumn("off", F.greatest("off", F.abs(F.col("_factor") - 1))).drop("_factor"))
         stored = materialize(step, "cells")
         off = stored.agg(F.max("off")).first()[0]
         cells = stored.drop("off")
