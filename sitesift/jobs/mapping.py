@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitesift.jobs.reads import merge_lanes
+from sitesift.jobs.writers import write_alignments
 from sitesift.operators import alignments as al
 from sitesift.operators import genome as gn
 from sitesift.operators import mapping as mp
@@ -27,12 +27,10 @@ def map_long_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_and_sort_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Map every library's pooled lanes, sort by coordinate, optionally write per library,
-    and report flag statistics of the result."""
+    """Map every library's pooled lanes and report flag statistics; with ``out_dir``,
+    write the alignments per library in coordinate order first."""
     aln = map_paired_reads(spark, data_dir)
-    ordered = aln.repartition("sample_id").sortWithinPartitions(
-        "sample_id", F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag")
     if out_dir is not None:
-        ordered.write.mode("overwrite").partitionBy("sample_id").parquet(out_dir)
-        ordered = spark.read.parquet(out_dir)
-    return al.flagstat(ordered)
+        write_alignments(aln, out_dir)
+        aln = spark.read.parquet(out_dir)
+    return al.flagstat(aln)

@@ -200,7 +200,8 @@ def write_prepared_reads(spark: SparkSession, data_dir: str, out_dir: str) -> No
     out = out_dir.rstrip("/")
     reads = trimmed_reads(spark, data_dir)
     fastq = F.concat_ws("\n", F.concat(F.lit("@"), F.col("read_name")), F.col("seq"), F.lit("+"), F.col("qual"))
-    (reads.repartition("fastq_id", "route").sortWithinPartitions("read_name")
+    key = ["fastq_id", "route", "read_name"]
+    (reads.repartitionByRange(*key).sortWithinPartitions(*key)
      .select("fastq_id", "route", fastq.alias("value"))
      .write.mode("overwrite").partitionBy("fastq_id", "route").option("compression", "gzip").text(f"{out}/fastq"))
     qc_summary(spark, data_dir).write.mode("overwrite").parquet(f"{out}/qc_summary")

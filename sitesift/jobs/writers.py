@@ -39,8 +39,12 @@ def write_intervals(valid: DataFrame, invalid: DataFrame, out_dir: str) -> None:
 
 
 def write_sites(sites: DataFrame, out_dir: str) -> None:
-    """Typed genotype records partitioned by cohort and contig, sorted by position."""
-    (sites.repartition("cohort", "chrom").sortWithinPartitions("pos")
+    """Typed genotype records partitioned by cohort and contig, sorted by position.
+
+    Ranges of the full key spread a large contig over many tasks.
+    """
+    key = ["cohort", "chrom", "pos"]
+    (sites.repartitionByRange(*key).sortWithinPartitions(*key)
      .write.mode("overwrite").partitionBy("cohort", "chrom").parquet(out_dir))
 
 
@@ -73,7 +77,8 @@ def write_reads(reads: DataFrame, out_dir: str) -> list[str]:
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (todo.repartition("sample_id", "fastq_id").sortWithinPartitions("read_name", "mate")
+        key = ["sample_id", "fastq_id", "read_name", "mate"]
+        (todo.repartitionByRange(*key).sortWithinPartitions(*key)
          .write.mode("overwrite").partitionBy("sample_id", "fastq_id").parquet(f"{out_dir}/reads"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
