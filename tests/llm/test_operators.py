@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm import ans
 from sitesift.llm.edit_embedding import likeness, near_duplicate_classes, with_fingerprints
-from sitesift.llm.licenses import documents_with_licenses
+from sitesift.llm.licenses import documents_with_licenses, license_spans
 from sitesift.llm.line_dedup import without_repeats
 from sitesift.llm.mixing import mixed
 from sitesift.llm.packing import pack, packed_sequences
@@ -87,6 +87,39 @@ def test_licences_need_their_sentences_in_order(spark):
     assert [[x.license for x in r.licenses] for r in rows] == [["MIT"], [], ["Apache-2.0"], []]
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("This software is released under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause", ["GPL-2.0-only", "BSD-3-Clause"]),
+    ("Our parser is distributed under the terms of the GNU GPL, version 2.", ["GPL-2.0"]),
+    ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+     "License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later "
+     "version. */", ["GPL-2.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later "
+     "version.", ["LGPL-2.1-or-later"]),
+    ("The server is available under the GNU Affero General Public License v3.0.", ["AGPL-3.0"]),
+    ("All scripts are released under GPLv3+.", ["GPL-3.0-or-later"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which "
+     "accompanies this distribution.", ["EPL-2.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("The data set is published under CC0 1.0.", ["CC0-1.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)\n"
+     " * MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("Name: parser\nLicense: BSD 3-Clause\n", ["BSD-3-Clause"]),
+    ("The code is not licensed under the MIT License.", []),
+    ("Published by MIT Press under the old title; all copyright is theirs.", []),
+])
+def test_licences_are_found_in_common_wordings(text, names):
+    spans = license_spans("Some words before.\n\n" + text)
+    assert [s["license"] for s in spans] == names
+    assert all(20 <= s["start"] < s["end"] <= 20 + len(text) for s in spans)
+
+
 def test_bins_hold_no_conflicts(spark):
     rng = random.Random(3)
     rows = [(i, rng.randrange(0, 250), rng.choice("aaab"), rng.choice([None, 1, 2, i])) for i in range(600)]
