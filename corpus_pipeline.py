@@ -37,7 +37,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents to the target weights of sources, languages and topics."""
-    return jobs.mix_documents(docs).select(*docs.columns)
+    ship_package(spark)
+    return jobs.mix_documents(docs, *docs.columns).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,15 +84,22 @@ def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(table(spark, data_dir, "documents"))
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents drawn so that small sources, languages and topics weigh more than their size."""
-    text = F.coalesce("text", F.lit(""))
-    return mixed(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic(text)}, F.length(text))
+def mix_documents(docs: DataFrame, *keep: str) -> DataFrame:
+    """Documents drawn so that small sources, languages and topics weigh more than their tokens.
+
+    The result has the columns ``keep`` of ``docs`` and ``mix``. Tokens are counted once and stored with them.
+    """
+    marked = docs.withColumn("_topic", topic(F.coalesce("text", F.lit(""))))
+    columns = [*dict.fromkeys([*keep, "doc_id", "source", "lang", "_topic"])]
+    counted = materialize(with_token_counts(marked, tokenizer(), *columns, count_col="_tokens"), "counted")
+    cell = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("_topic")}
+    return mixed(counted, cell, F.col("_tokens")).select(*keep, "mix")
 
 
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for training, with their cell and probability."""
-    return mix_documents(table(spark, data_dir, "documents")).select("doc_id", "mix.*")
+    ship_package(spark)
+    return mix_documents(table(spark, data_dir, "documents"), "doc_id").select("doc_id", "mix.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

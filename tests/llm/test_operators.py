@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm import ans
 from sitesift.llm.edit_embedding import likeness, near_duplicate_classes, with_fingerprints
+from sitesift.llm.jobs import mix_documents
 from sitesift.llm.licenses import documents_with_licenses, license_spans
 from sitesift.llm.line_dedup import without_repeats
 from sitesift.llm.mixing import mixed
@@ -150,6 +151,24 @@ def test_drawn_weights_meet_their_targets(spark):
     assert mixed(docs.limit(0), {"source": F.col("source")}, F.lit(1)).count() == 0
 
 
+@pytest.fixture
+def word_tokenizer(tmp_path, monkeypatch):
+    """A tokenizer for which each word is one token."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    words = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    words.save(str(tmp_path / "word_bpe_49k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+
+
+def test_mixing_weighs_tokens_not_characters(spark, word_tokenizer):
+    texts = ["long" * 9 + " words" if i % 2 else "a b c d e" for i in range(200)]
+    drawn = mix_documents(documents(spark, texts), "doc_id", "text").collect()
+    assert 100 < len(drawn) < 200
+    assert all(r.mix.tokens == len(r.text.split()) for r in drawn)
+
+
 def test_fingerprints_follow_the_edits(spark):
     rng = random.Random(4)
     base = " ".join(sentence(rng, 12) for _ in range(20))
