@@ -72,16 +72,26 @@ def documents_as_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Training sequences of ``docs``; documents that differ in case and white space only never share one."""
+    """Training sequences of ``docs`` without near copies; texts equal but for case and white space never share one."""
     plain = F.lower(F.regexp_replace(F.col("text"), r"\s+", " "))
     lengths = with_token_counts(docs, tokenizer(), "doc_id", "source", F.xxhash64(plain).alias("cluster"))
     return packed_sequences(materialize(lengths, "lengths"), SEQUENCE)
 
 
+def pack_apart(docs: DataFrame) -> DataFrame:
+    """Training sequences of ``docs``; near copies (5-word n-grams, Jaccard 0.8) never share one."""
+    # Repeated ids may have different texts, so a row is known by both.
+    docs = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row"))
+    classes = (similarity_classes(docs, width=5, percent=80, id_col="row")
+               .select("row", F.col("component_id").alias("cluster")).distinct())
+    lengths = materialize(with_token_counts(docs, tokenizer(), "doc_id", "source", "row"), "lengths")
+    return packed_sequences(materialize(lengths.join(classes, "row").drop("row"), "clusters"), SEQUENCE)
+
+
 def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     ship_package(spark)
-    return pack_documents(table(spark, data_dir, "documents"))
+    return pack_apart(table(spark, data_dir, "documents"))
 
 
 def mix_documents(docs: DataFrame, *keep: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm import ans
 from sitesift.llm.edit_embedding import likeness, near_duplicate_classes, with_fingerprints
-from sitesift.llm.jobs import mix_documents
+from sitesift.llm.jobs import mix_documents, pack_apart
 from sitesift.llm.licenses import documents_with_licenses, license_spans
 from sitesift.llm.line_dedup import without_repeats
 from sitesift.llm.mixing import mixed
@@ -169,6 +169,15 @@ def test_mixing_weighs_tokens_not_characters(spark, word_tokenizer):
     assert all(r.mix.tokens == len(r.text.split()) for r in drawn)
 
 
+def test_near_copies_are_packed_apart(spark, word_tokenizer):
+    rng = random.Random(5)
+    base = sentence(rng, 100)
+    texts = [base, base + " more", base + " other", *[sentence(rng, 50) for _ in range(9)]]
+    rows = pack_apart(documents(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert len({r.sequence_id for r in rows if r.doc_id < 3}) == 3
+
+
 def test_fingerprints_follow_the_edits(spark):
     rng = random.Random(4)
     base = " ".join(sentence(rng, 12) for _ in range(20))
