@@ -3,9 +3,11 @@
 Units are lines, split further at sentence ends, so a passage pasted into the
 middle of a paragraph is found too. Digests ignore case and white space. Of equal
 units in the whole corpus the first (smallest document id, then place) is the
-original; the others are repeats. A run of neighbouring repeats is cut when it has
-``MIN_WORDS`` words, so short stock sentences stay where they are. Every removed
-unit keeps its original where it was.
+original; the others are repeats. A shared passage may begin and end inside a
+sentence, so a run of neighbouring repeats is extended word by word into the units
+around it, as far as they agree with those around the originals. The passage is cut
+when it has ``MIN_WORDS`` words, so short stock sentences stay where they are. What
+is cut always agrees with an earlier place, so a first copy of it remains.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from sitesift.llm.text_hash import hash_runs, hash_spans, slabs, word_spans
 from sitesift.session import materialize
 
 MIN_WORDS = 25
+#: Fewer words at a run's end agree by chance: they count for the length, but stay with their own sentence.
+MIN_END_WORDS = 4
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
 def _units(texts: pa.Array) -> Iterator[tuple]:
-    """Per slab: first row, bytes, text offsets, word starts, and first word, text and digest of each unit."""
+    """Per slab: first row, bytes, text offsets, word starts, and first word, text and digest of each unit, hashes of the words."""
     for row, data, offsets in slabs(texts):
         starts, ends, first = word_spans(data, offsets)
         n = len(starts)
@@ -39,31 +43,90 @@ def _units(texts: pa.Array) -> Iterator[tuple]:
         last = np.flatnonzero(stop)
         begin = np.concatenate([[0], last[:-1] + 1])
         doc = np.searchsorted(first, begin, side="right") - 1
-        yield row, data, offsets, starts, begin, doc, hash_runs(hash_spans(data, starts, ends), begin, last + 1)
+        words = hash_spans(data, starts, ends)
+        yield row, data, offsets, starts, begin, doc, hash_runs(words, begin, last + 1), words
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, _, _, _, begin, doc, digest in _units(batch["text"]):
+        for row, _, _, _, begin, doc, digest, _ in _units(batch["text"]):
             place = np.arange(len(begin)) - np.searchsorted(doc, doc)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digest.view(np.int64)), batch["id"].take(pa.array(doc + row)), pa.array(place.astype(np.int32))],
                 ["digest", "id", "unit"])
 
 
-def _cut(data: bytes, starts: np.ndarray, begin: np.ndarray, repeats: list[int]) -> tuple[str, list[dict]]:
-    """The text without its long runs of repeated units, and the runs' code-point offsets."""
+def _runs(units: list[int]) -> list[np.ndarray]:
+    """Runs of neighbouring units."""
+    units = np.array(sorted(units))
+    return np.split(units, np.flatnonzero(np.diff(units) > 1) + 1)
+
+
+def _run_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First and last unit of each run of repeats, with the digest and document of its original."""
+    for batch in batches:
+        out = []
+        for doc, units in zip(batch["_id"].to_pylist(), batch["_units"].to_pylist()):
+            known = {u["unit"]: u for u in units}
+            for run in _runs([*known]):
+                out += [(doc, int(u), after, known[u]["digest"], known[u]["origin"]) for u, after in ((run[0], False), (run[-1], True))]
+        kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
+        columns = zip(*out) if out else [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["_id", "unit", "after", "digest", "origin"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word hashes of the units before and after each wanted unit."""
+    for batch in batches:
+        wanted = batch["wanted"].to_pylist()
+        for row, _, _, starts, begin, doc, digest, words in _units(batch["text"]):
+            edges, digest, out = np.append(begin, len(starts)), digest.view(np.int64), []
+            for k in np.unique(doc):
+                a, b = np.searchsorted(doc, [k, k + 1])
+                places = {d: a + i for i, d in reversed([*enumerate(digest[a:b].tolist())])}
+                for d in wanted[row + k]:
+                    if (at := places.get(d)) is not None:
+                        before = words[edges[at - 1]:edges[at]] if at > a else words[:0]
+                        after = words[edges[at + 1]:edges[at + 2]] if at + 1 < b else words[:0]
+                        out.append((d, before.view(np.int64), after.view(np.int64)))
+            if out:
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out), kinds)],
+                                                 ["digest", "before", "after"])
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two runs of word hashes have in common from their start."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def _cut(data: bytes, starts: np.ndarray, begin: np.ndarray, words: np.ndarray, repeats: list[int],
+         ends: list[dict]) -> tuple[str, list[dict]]:
+    """The text without its long repeated passages, and their code-point offsets."""
     edges = np.append(begin, len(starts))
     places = np.append(starts, len(data))
-    runs = np.split(np.array(sorted(repeats)), np.flatnonzero(np.diff(sorted(repeats)) > 1) + 1)
+    around = {(e["unit"], e["after"]): np.array(e["words"], dtype=np.int64).view(np.uint64) for e in ends}
+    none, passages = words[:0], []
+    for run in _runs(repeats):
+        a, b = int(edges[run[0]]), int(edges[run[-1] + 1])
+        left = words[edges[run[0] - 1]:a] if run[0] else none
+        right = words[b:edges[run[-1] + 2]] if run[-1] + 2 < len(edges) else none
+        before = _agreeing(left[::-1], around.get((run[0], False), none)[::-1])
+        after = _agreeing(right, around.get((run[-1], True), none))
+        if before + b - a + after >= MIN_WORDS:
+            a, b = a - before * (before >= MIN_END_WORDS), b + after * (after >= MIN_END_WORDS)
+            if passages and a <= passages[-1][1]:
+                a = passages.pop()[0]
+            passages.append((a, b))
     kept, spans, at, chars = [], [], 0, 0
-    for run in runs:
-        a, b = edges[run[0]], edges[run[-1] + 1]
-        if b - a >= MIN_WORDS:
-            before, gone = data[at:places[a]].decode(), data[places[a]:places[b]].decode()
-            kept.append(before)
-            spans.append({"start": chars + len(before), "end": chars + len(before) + len(gone)})
-            chars, at = spans[-1]["end"], places[b]
+    for a, b in passages:
+        before, gone = data[at:places[a]].decode(), data[places[a]:places[b]].decode()
+        kept.append(before)
+        spans.append({"start": chars + len(before), "end": chars + len(before) + len(gone)})
+        chars, at = spans[-1]["end"], places[b]
     return "".join(kept) + data[at:].decode(), spans
 
 
@@ -83,8 +146,22 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first != last").select("digest", "first"))
     repeats = (units.join(groups, "digest").where(~place.eqNullSafe(F.col("first")))
-               .groupBy(F.col("id").alias("_id")).agg(F.collect_set("unit").alias("_units")))
+               .groupBy(F.col("id").alias("_id"))
+               .agg(F.collect_set(F.struct("unit", "digest", F.col("first.id").alias("origin"))).alias("_units")))
     repeats = materialize(repeats, "repeats")
+    ends = materialize(repeats.mapInArrow(_run_ends, "_id long, unit int, after boolean, digest long, origin long"), "run-ends")
+    wanted = ends.select("origin", "digest").distinct().groupBy("origin").agg(F.collect_list("digest").alias("wanted"))
+    around = (docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"))
+              .join(wanted, F.col("id").eqNullSafe(F.col("origin"))).select("text", "wanted")
+              .mapInArrow(_surroundings, "digest long, before array<long>, after array<long>")
+              .groupBy("digest").agg(F.first(F.struct("before", "after")).alias("around")))
+    # Stored, so that the join on a very common unit's digest can be split.
+    around = materialize(around, "surroundings")
+    words = F.when(F.col("after"), F.col("around.after")).otherwise(F.col("around.before"))
+    ends = (ends.join(around, "digest").select(F.col("_id").alias("_end_id"), F.struct("unit", "after", words.alias("words")).alias("end"))
+            .where("size(end.words) > 0").groupBy("_end_id").agg(F.collect_list("end").alias("ends")))
+    repeats = materialize(repeats.join(ends, F.col("_id").eqNullSafe(F.col("_end_id")), "left").select(
+        "_id", F.struct(F.col("_units.unit").alias("units"), "ends").alias("_repeats")), "repeats")
     joined = docs.join(repeats, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left").drop("_id")
     schema = T.StructType([*docs.schema.fields, T.StructField(spans_col, SPANS)])
     at = docs.columns.index(text_col)
@@ -98,13 +175,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             columns = list(batch.columns[:-1])
             if len(rows):
                 new, texts = columns[at].to_pylist(), columns[at].take(pa.array(rows))
-                for row, data, offsets, starts, begin, doc, _ in _units(texts):
+                for row, data, offsets, starts, begin, doc, _, hashes in _units(texts):
                     for k in np.unique(doc):
                         a, b = np.searchsorted(doc, [k, k + 1])
-                        words = starts[begin[a]:begin[b] if b < len(begin) else len(starts)] - offsets[k]
+                        own = slice(begin[a], begin[b] if b < len(begin) else len(starts))
                         i = rows[row + k]
-                        new[i], spans[i] = _cut(data[offsets[k]:offsets[k + 1]].tobytes(), words, begin[a:b] - begin[a],
-                                                marks[int(i)].as_py())
+                        mark = marks[int(i)].as_py()
+                        new[i], spans[i] = _cut(data[offsets[k]:offsets[k + 1]].tobytes(), starts[own] - offsets[k],
+                                                begin[a:b] - begin[a], hashes[own], mark["units"], mark["ends"] or [])
                 columns[at] = pa.array(new, columns[at].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, span_type)], schema.names)
     return joined.mapInArrow(run, schema)

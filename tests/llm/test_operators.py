@@ -79,6 +79,17 @@ def test_later_copies_of_a_passage_go(spark):
     assert texts[2][:start] + texts[2][end:] == rows[2].text
 
 
+def test_a_passage_may_begin_and_end_inside_sentences(spark):
+    rng = random.Random(6)
+    own = [sentence(rng, 20)[:-1] for _ in range(4)]
+    passage = " ".join([sentence(rng, 12), sentence(rng, 15), sentence(rng, 12)[:-1]])
+    texts = [f"{own[0]} {passage} {own[1]}.", f"{own[2]} {passage} {own[3]}."]
+    rows = without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"{own[2]} {own[3]}."]
+    start, end = rows[1].removed[0]
+    assert texts[1][start:end] == passage + " "
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and files."
     notice = ("The above copyright notice and this permission notice shall be included in all copies or\n"
