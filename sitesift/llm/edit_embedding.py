@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm.components import connected_components
 from sitesift.llm.text_hash import mix
+from sitesift.session import materialize
 
 BITS = 256
 #: Steps after which the walk's random table repeats; a multiple of BITS. Each bit sums the votes of
@@ -122,26 +123,54 @@ def likeness(a: Column, b: Column) -> Column:
             .otherwise(F.greatest(F.lit(0.0), F.cos(differ * (math.pi / BITS)))))
 
 
-def near_duplicate_classes(prints: DataFrame, at_least: float = 0.9, bands: int = 24, band_bits: int = 24,
+def _bands_for(at_least: float, band_bits: int, recall: float) -> int:
+    """Bands after which two fingerprints of likeness ``at_least`` share a band value with probability ``recall``."""
+    equal = BITS - math.floor(math.acos(at_least) * BITS / math.pi)
+    return math.ceil(math.log(1 - recall) / math.log1p(-math.comb(equal, band_bits) / math.comb(BITS, band_bits)))
+
+
+def near_duplicate_classes(prints: DataFrame, at_least: float = 0.9, recall: float = 0.92, band_bits: int = 24,
                            id_col: str = "doc_id", print_col: str = "fingerprint") -> DataFrame:
     """Each row's id and ``component_id``, the smallest id that links of likeness ``at_least`` reach.
 
-    A band is a fixed sample of the fingerprint's bits. Documents that agree on one
-    are compared with the first of them, so a group of copies costs one comparison
-    each. Equal fingerprints count once. Empty texts link with nothing.
+    A band is a fixed sample of the fingerprint's bits; there are enough for a pair at
+    the limit to agree on one with probability ``recall``. Documents that agree are
+    first compared with two of them, so a group of copies costs two comparisons each;
+    then those still in different components are compared with one another. Equal
+    fingerprints count once. Empty texts link with nothing.
     """
     rng = np.random.default_rng(1)
-    samples = [np.sort(rng.choice(BITS, band_bits, replace=False)) for _ in range(bands)]
-    rows = prints.select(F.col(id_col).alias("id"), F.col(print_col).alias("print"))
-    binary = F.concat(*[F.lpad(F.conv(F.substring("print", 8 * k + 1, 8), 16, 2), 32, "0") for k in range(BITS // 32)])
-    nodes = rows.where("print != ''").groupBy("print").agg(F.min("id").alias("id")).withColumn("bits", binary)
-    keys = [F.struct(F.lit(k).alias("band"), F.concat(*[F.substring("bits", int(i) + 1, 1) for i in s]).alias("value"))
-            for k, s in enumerate(samples)]
-    entries = nodes.select("id", "print", F.explode(F.array(*keys)).alias("key"))
-    first = entries.groupBy("key").agg(F.min(F.struct("id", "print")).alias("first"))
-    links = (entries.join(first, "key").where(F.col("id") != F.col("first.id"))
-             .where(likeness(F.col("print"), F.col("first.print")) >= at_least)
-             .select("id", F.col("first.id").alias("other")).distinct())
-    found = connected_components(links, "id", "other").withColumnRenamed("node", "id")
-    classed = nodes.select("id", "print").join(found, "id", "left").select("print", F.coalesce("component", "id").alias("c"))
-    return rows.join(classed, "print", "left").select(F.col("id").alias(id_col), F.coalesce("c", "id").alias("component_id"))
+    samples = [rng.choice(BITS, band_bits, replace=False) for _ in range(_bands_for(at_least, band_bits, recall))]
+    rows = prints.select(F.col(id_col).alias("id"), F.col(print_col).alias("print")).withColumn("node", F.xxhash64("print"))
+    nodes = materialize(rows.where("print != ''").groupBy("node").agg(F.min("id").alias("least"), F.min("print").alias("print")),
+                        "nodes")
+
+    def band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = np.frombuffer(bytes.fromhex("".join(batch["print"].to_pylist())), dtype=np.uint8)
+            bits = np.unpackbits(data).reshape(-1, BITS).astype(np.int64)
+            for k, sample in enumerate(samples):
+                value = bits[:, sample] @ (1 << np.arange(band_bits)) + (k << band_bits)
+                yield pa.RecordBatch.from_arrays([batch["node"], pa.array(value)], ["node", "band"])
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("print").alias(f"{side}_print")), side)
+        return materialize(pairs.where(likeness(F.col("a_print"), F.col("b_print")) >= at_least).select("a", "b"), "links")
+
+    entries = nodes.select("node", "print").mapInArrow(band_values, "node long, band long")
+    ends = entries.groupBy("band").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y")
+    shared = materialize(entries.join(materialize(ends, "bands"), "band"), "shared-bands")
+    links = alike(shared.select(F.explode(F.array("x", "y")).alias("a"), F.col("node").alias("b")).where("a != b").distinct())
+    found = materialize(connected_components(links, "a", "b"), "classes")
+    placed = shared.select("band", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    placed = materialize(placed.join(split.select("band"), "band", "left_semi"), "shared-bands")
+    rest = (placed.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"))
+            .join(placed.select("band", F.col("node").alias("b"), F.col("component").alias("b_component")), "band")
+            .where("a_component < b_component").select("a", "b").distinct())
+    found = materialize(connected_components(links.unionByName(alike(rest)), "a", "b"), "classes")
+    classed = nodes.select("node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = classed.groupBy("component").agg(F.min("least").alias("c"))
+    classed = classed.join(first, "component").select("node", "c")
+    return rows.join(classed, "node", "left").select(F.col("id").alias(id_col), F.coalesce("c", "id").alias("component_id"))

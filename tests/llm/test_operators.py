@@ -201,6 +201,19 @@ def test_fingerprints_follow_the_edits(spark):
     assert classes == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5}
 
 
+def test_most_fingerprints_at_the_limit_are_linked(spark):
+    rng = np.random.default_rng(7)
+    bits = rng.integers(0, 2, (300, 256), dtype=np.uint8)
+    near = bits.copy()
+    for row in near:
+        row[rng.choice(256, 36, replace=False)] ^= 1
+    prints = [np.packbits(row).tobytes().hex() for row in np.concatenate([bits, near])]
+    rows = near_duplicate_classes(spark.createDataFrame([*enumerate(prints)], "doc_id long, fingerprint string")).collect()
+    classes = {r.doc_id: r.component_id for r in rows}
+    assert len(rows) == 600 and all(c in (i, i - 300) for i, c in classes.items())
+    assert sum(classes[i + 300] == i for i in range(300)) >= 0.88 * 300
+
+
 def test_rules_and_links_judge_urls(spark):
     rules = [("good.org", "/", "allow"), ("bad.net", "/", "block"), ("bad.net", "/ok/", "allow")]
     urls = ["https://WWW.good.org/a?b", "http://bad.net/x#y", "http://bad.net/ok/", "http://farm.io/", "http://friend.io", None, "x"]
