@@ -15,6 +15,7 @@ from sitesift.llm.ngram_join import similarity_classes
 from sitesift.llm.packing import packed_sequences
 from sitesift.llm.pseudonyms import pseudonymise
 from sitesift.llm.quality import with_quality
+from sitesift.llm.shuffled_shards import with_places
 from sitesift.llm.token_files import read_token_files, write_token_files
 from sitesift.llm.tokens import read_tokenizer, with_token_counts
 from sitesift.session import ensure_checkpoint_dir, materialize, ship_package
@@ -23,6 +24,8 @@ from sitesift.session import ensure_checkpoint_dir, materialize, ship_package
 SEQUENCE = 2048
 #: Id that ends a document in token files.
 END_ID = 1
+#: Shards of the shuffled corpus, and what the order of the shuffle depends on.
+SHARDS, SHUFFLE_SEED = 8, 1
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,6 +121,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeats(table(spark, data_dir, "documents"))
 
 
+def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a shuffle over eight shards, with the size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = with_places(docs, docs.columns, SHARDS, SHUFFLE_SEED)
+    # Row counts are even; adding a shard moves most rows.
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "place.shard", "place.slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     ship_package(spark)
