@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesift.operators import genome as gn
 from sitesift.operators.frequency import allele_frequency
+from sitesift.operators.intervals import regions_of_kind
 from sitesift.operators.sites import single_record_sites
 from sitesift.sources.tables import Tables
 
@@ -19,6 +20,15 @@ def seed_index(spark: SparkSession, data_dir: str, k: int = 21, max_hits: int =
     return gn.seed_index(Tables(spark, data_dir).genome_tiles, k, max_hits)
 
 
+def target_repeats(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Target positions where a whole read of ``k`` bases, the shortest that trimming keeps, also fits elsewhere.
+
+    Control reads must be mismapped there, whatever the mapper.
+    """
+    t = Tables(spark, data_dir)
+    return gn.repeated_words(t.genome_tiles, regions_of_kind(t.bed_regions, "target"), k)
+
+
 def attach_reference_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genome base at each non-indel target site and whether it equals the record's REF."""
     t = Tables(spark, data_dir)

@@ -18,12 +18,12 @@ def _index(spark: SparkSession, data_dir: str, k: int = 21) -> DataFrame:
 
 def map_paired_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of every lane placed on the whole genome, with flags, MAPQ and mate fields."""
-    return mp.map_paired(merge_lanes(spark, data_dir), _index(spark, data_dir))
+    return mp.map_paired(merge_lanes(spark, data_dir), _index(spark, data_dir), Tables(spark, data_dir).genome_tiles)
 
 
 def map_long_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads placed one by one (single-end) by banded seed chains, as long reads are."""
-    return mp.map_single(merge_lanes(spark, data_dir), _index(spark, data_dir))
+    """Reads placed one by one (single-end), with insertions and deletions, as long reads are."""
+    return mp.map_single(merge_lanes(spark, data_dir), _index(spark, data_dir), Tables(spark, data_dir).genome_tiles)
 
 
 def align_and_sort_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

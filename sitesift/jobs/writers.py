@@ -8,11 +8,14 @@ repeat them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.operators import diversity as dv
 from sitesift.operators import intervals as iv
+from sitesift.operators.samples import collect_sheet
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -59,31 +62,31 @@ def write_alignments(aln: DataFrame, out_dir: str) -> None:
      .write.mode("overwrite").partitionBy("sample_id").parquet(out_dir))
 
 
-def write_reads(reads: DataFrame, out_dir: str) -> list[str]:
-    """Write validated reads per library and lane, skipping lanes already complete.
+def write_missing_keys(spark: SparkSession, build: Callable[[list[str]], DataFrame], key: str, values: list[str],
+                       path: str, order: list, at_once: int) -> list[str]:
+    """Write the rows of those values of ``key`` that ``path`` does not hold yet, some values at a time.
 
-    Lanes are recorded in ``_lanes_done`` only after their data is written, and
-    their partitions are overwritten dynamically, so a lane interrupted midway
-    is simply written again. Returns the lanes written by this call.
+    ``build`` returns the rows of a list of values. A value is recorded as
+    complete only after its rows are written, and its partition is replaced as a
+    whole, so one that was interrupted midway is simply written again. Returns
+    the values written by this call.
     """
-    spark = reads.sparkSession
-    done_path = f"{out_dir}/_lanes_done"
-    done = spark.read.parquet(done_path) if _exists(spark, done_path) else None
-    # ``done`` has one row per lane file already written.
-    todo = reads if done is None else reads.join(F.broadcast(done), "fastq_id", "left_anti")
-    lanes = [r["fastq_id"] for r in todo.select("fastq_id").distinct().collect()]
-    if not lanes:
-        return []
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        key = ["sample_id", "fastq_id", "read_name", "mate"]
-        (todo.repartitionByRange(*key).sortWithinPartitions(*key)
-         .write.mode("overwrite").partitionBy("sample_id", "fastq_id").parquet(f"{out_dir}/reads"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-    spark.createDataFrame([(x,) for x in lanes], "fastq_id string").write.mode("append").parquet(done_path)
-    return lanes
+    done_path = f"{path.rstrip('/')}_done"
+    done = {r[0] for r in collect_sheet(spark.read.parquet(done_path), "written parts")} if _exists(spark, done_path) else set()
+    missing = [v for v in values if v not in done]
+    for k in range(0, len(missing), at_once):
+        part = missing[k:k + at_once]
+        (build(part).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+        spark.createDataFrame([(v,) for v in part], f"{key} string").coalesce(1).write.mode("append").parquet(done_path)
+    return missing
+
+
+def write_reads(reads: DataFrame, out_dir: str, at_once: int = 1000) -> list[str]:
+    """Write validated reads per lane, skipping lanes that an earlier call completed."""
+    lanes = sorted(r["fastq_id"] for r in collect_sheet(reads.select("fastq_id").distinct(), "lanes"))
+    return write_missing_keys(reads.sparkSession, lambda part: reads.where(F.col("fastq_id").isin(part)), "fastq_id", lanes,
+                              f"{out_dir}/reads", ["sample_id", "read_name", "mate"], at_once)
 
 
 def write_diversity(report: DataFrame, target_regions: DataFrame, out_dir: str) -> None:

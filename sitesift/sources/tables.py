@@ -81,6 +81,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 SCHEMAS["control_calls"] = SCHEMAS["target_calls"]
+SCHEMAS["panel_reads"] = SCHEMAS["degraded_reads"] = SCHEMAS["fastq_reads"]
+SCHEMAS["panel_alignments"] = SCHEMAS["alignments"]
+SCHEMAS["long_reads"] = T.StructType([f for f in SCHEMAS["fastq_reads"] if f.name != "mate"])
 
 
 def table_path(data_dir: str, name: str) -> str:
