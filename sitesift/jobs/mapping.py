@@ -31,6 +31,5 @@ def align_and_sort_reads(spark: SparkSession, data_dir: str, out_dir: str | None
     write the alignments per library in coordinate order first."""
     aln = map_paired_reads(spark, data_dir)
     if out_dir is not None:
-        write_alignments(aln, out_dir)
-        aln = spark.read.parquet(out_dir)
+        aln = write_alignments(aln, out_dir)
     return al.flagstat(aln)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesift.operators import clipping as cp
 from sitesift.operators import reads as rd
 from sitesift.operators.samples import MAX_SHEET_ROWS, normalize_sheet
 from sitesift.sources.tables import Tables
@@ -115,19 +116,30 @@ def trim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every read cut before its first adapter hit (seeded, quality-weighted)."""
-    from sitesift.operators.clipping import clip_adapters as clip
-
     reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
-    return clip(reads, [s for _, s in _adapters(spark, data_dir)]).select(
+    return cp.clip_adapters(reads, [s for _, s in _adapters(spark, data_dir)]).select(
         "fastq_id", "read_name", "mate", "seq", "qual", "clipped_at")
 
 
 def clip_read_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete pairs with their insert length; read-through pairs keep mate 1 cut to the insert."""
-    from sitesift.operators.clipping import clip_read_through as clip
-
     pairs, _ = rd.pair_mates(Tables(spark, data_dir).fastq_reads)
-    return clip(pairs.filter(~F.col("orphan")))
+    return cp.clip_read_through(pairs.filter(~F.col("orphan")), cp.prefix_pairs(_adapters(spark, data_dir)))
+
+
+def clip_pairs(reads: DataFrame, adapters: list[tuple[str, str]]) -> DataFrame:
+    """Reads without the adapters behind short inserts; the second mate of such a pair goes.
+
+    Reads without a mate, and those whose name has several different rows for one mate, stay as they are.
+    """
+    reads = rd.distinct_reads(reads)
+    pairs, _ = rd.pair_mates(reads)
+    clipped = cp.clip_read_through(pairs.where("not orphan"), cp.prefix_pairs(adapters)).where("insert_len is not null")
+    cut = clipped.select("fastq_id", "pair_name", "insert_len")
+    named = reads.withColumn("pair_name", rd.pair_name("read_name")).join(cut, ["fastq_id", "pair_name"], "left")
+    kept = F.coalesce("insert_len", F.length("seq"))
+    return named.where("insert_len is null or mate = 1").select(
+        "fastq_id", "read_name", "mate", *[F.substring(c, F.lit(1), kept).alias(c) for c in ("seq", "qual")])
 
 
 # ------------------------------------------------------------ QC summary
@@ -173,11 +185,9 @@ def _stage_summary(reads: DataFrame, adapters: list[tuple[str, str]], stage: str
 
 
 def trimmed_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adapter clipping then quality trimming; survivors with their route (1P, 2P, 1U, 2U)."""
-    from sitesift.operators.clipping import clip_adapters as clip
-
-    reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
-    clipped = clip(reads, [s for _, s in _adapters(spark, data_dir)]).drop("clipped_at")
+    """Read-through clipping, adapter clipping, quality trimming; survivors with their route (1P, 2P, 1U, 2U)."""
+    adapters = _adapters(spark, data_dir)
+    clipped = cp.clip_adapters(clip_pairs(Tables(spark, data_dir).fastq_reads, adapters), [s for _, s in adapters]).drop("clipped_at")
     return rd.route_trimmed(rd.quality_trim(clipped)).select(
         "fastq_id", "read_name", "mate", "route", "seq", "qual")
 

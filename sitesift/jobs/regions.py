@@ -62,36 +62,3 @@ def _populations(spark: SparkSession, data_dir: str) -> list[dv.Population]:
 def site_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return dv.site_differences(single_record_sites(t.target_calls), _populations(spark, data_dir))
-
-
-def diversity_report(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
-    """π and scorable sites per population and target window, empty windows included."""
-    t = Tables(spark, data_dir)
-    pops = _populations(spark, data_dir)
-    sd = dv.site_differences(single_record_sites(t.target_calls), pops)
-    windows = iv.make_windows(iv.regions_of_kind(t.bed_regions, "target"), size)
-    return dv.window_stats(sd, windows, pops, size)
-
-
-def window_tracks(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
-    return dv.window_tracks(diversity_report(spark, data_dir, size))
-
-
-
-
-
-def filtered_diversity_report(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
-    """π and scorable sites per population and window over the sites the paralog filter keeps.
-
-    This is the pipeline's final product: diversity measured only where no
-    control reads mismap, depth looks single-copy and basic quality holds.
-    Empty windows are listed with zeros and NULL π.
-    """
-    from sitesift.jobs.sites import analysis
-
-    t = Tables(spark, data_dir)
-    pops = _populations(spark, data_dir)
-    kept = analysis(spark, data_dir).filtered().select("chrom", "pos")
-    sites = single_record_sites(t.target_calls).join(kept, ["chrom", "pos"], "left_semi")
-    windows = iv.make_windows(iv.regions_of_kind(t.bed_regions, "target"), size)
-    return dv.window_stats(dv.site_differences(sites, pops), windows, pops, size)

@@ -1,96 +1,47 @@
-"""Writers that store the ingested and derived tables, each safe to rerun.
-
-Every writer overwrites what it owns (whole tables, or only the partitions it
-writes), so a rerun after a stop never duplicates rows. Reads are written lane
-by lane: lanes recorded as complete are skipped, so a resumed run does not
-repeat them.
-"""
+"""Where the ingested and derived tables are stored; a rerun adds no rows (see ``sitesift.storage``)."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesift.operators import diversity as dv
 from sitesift.operators import intervals as iv
 from sitesift.operators.samples import collect_sheet
+from sitesift.storage import stored, stored_by_key
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] = ()) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def write_sample_sheet(accepted: DataFrame, rejected: DataFrame, out_dir: str) -> None:
-    write_table(accepted, f"{out_dir}/libraries")
-    write_table(rejected, f"{out_dir}/rejected_libraries")
-
-
-def write_intervals(valid: DataFrame, invalid: DataFrame, out_dir: str) -> None:
-    write_table(valid, f"{out_dir}/intervals", ["kind"])
-    write_table(invalid, f"{out_dir}/rejected_intervals")
-
-
-def write_sites(sites: DataFrame, out_dir: str) -> None:
-    """Typed genotype records partitioned by cohort and contig, sorted by position.
-
-    Ranges of the full key spread a large contig over many tasks.
-    """
-    key = ["cohort", "chrom", "pos"]
-    (sites.repartitionByRange(*key).sortWithinPartitions(*key)
-     .write.mode("overwrite").partitionBy("cohort", "chrom").parquet(out_dir))
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple = ()) -> DataFrame:
+    """Store ``df`` at ``path``, unless that is done already, and read it back."""
+    return stored(df.sparkSession, path, lambda: df, partition_by, sort_by).select(*df.columns)
 
 
-def write_alignments(aln: DataFrame, out_dir: str) -> None:
-    """Alignments partitioned by library, each part in coordinate order, unmapped last.
+def write_with_rejects(accepted: DataFrame, rejected: DataFrame, out_dir: str, name: str, sort_by: tuple = ()) -> DataFrame:
+    """Store the accepted rows, and the rejected ones with their reasons beside them; returns the accepted."""
+    write_table(rejected, f"{out_dir}/rejected_{name}")
+    return write_table(accepted, f"{out_dir}/{name}", sort_by=sort_by)
 
-    Range partitioning on the full key spreads one large library over many
-    tasks; each output part is sorted, and parts follow the key ranges.
-    """
-    key = ["sample_id", F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag"]
-    (aln.repartitionByRange(*key).sortWithinPartitions(*key)
-     .write.mode("overwrite").partitionBy("sample_id").parquet(out_dir))
 
+def write_sites(sites: DataFrame, path: str) -> DataFrame:
+    """Genotype records by cohort, contig and position. Ranges of the full key spread a large contig over many tasks."""
+    return write_table(sites, path, sort_by=("cohort", "chrom", "pos"))
 
-def write_missing_keys(spark: SparkSession, build: Callable[[list[str]], DataFrame], key: str, values: list[str],
-                       path: str, order: list, at_once: int) -> list[str]:
-    """Write the rows of those values of ``key`` that ``path`` does not hold yet, some values at a time.
 
-    ``build`` returns the rows of a list of values. A value is recorded as
-    complete only after its rows are written, and its partition is replaced as a
-    whole, so one that was interrupted midway is simply written again. Returns
-    the values written by this call.
-    """
-    done_path = f"{path.rstrip('/')}_done"
-    done = {r[0] for r in collect_sheet(spark.read.parquet(done_path), "written parts")} if _exists(spark, done_path) else set()
-    missing = [v for v in values if v not in done]
-    for k in range(0, len(missing), at_once):
-        part = missing[k:k + at_once]
-        (build(part).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
-        spark.createDataFrame([(v,) for v in part], f"{key} string").coalesce(1).write.mode("append").parquet(done_path)
-    return missing
+def write_alignments(aln: DataFrame, path: str) -> DataFrame:
+    """Alignments by library in coordinate order, unmapped last."""
+    return write_table(aln, path, sort_by=("sample_id", F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag"))
 
 
-def write_reads(reads: DataFrame, out_dir: str, at_once: int = 1000) -> list[str]:
-    """Write validated reads per lane, skipping lanes that an earlier call completed."""
+def write_reads(reads: DataFrame, out_dir: str, at_once: int = 1000) -> DataFrame:
+    """Store validated reads by lane; lanes that an earlier call completed are not written again."""
     lanes = sorted(r["fastq_id"] for r in collect_sheet(reads.select("fastq_id").distinct(), "lanes"))
-    return write_missing_keys(reads.sparkSession, lambda part: reads.where(F.col("fastq_id").isin(part)), "fastq_id", lanes,
-                              f"{out_dir}/reads", ["sample_id", "read_name", "mate"], at_once)
+    return stored_by_key(reads.sparkSession, f"{out_dir}/reads", lambda part: reads.where(F.col("fastq_id").isin(part)),
+                         "fastq_id", lanes, reads.schema, ("sample_id", "read_name", "mate"), at_once)
 
 
-def write_diversity(report: DataFrame, target_regions: DataFrame, out_dir: str) -> None:
-    """Window statistics, the karyotype table and the plotting tracks."""
-    write_table(report, f"{out_dir}/window_stats")
+def write_diversity(report: DataFrame, target_regions: DataFrame, out_dir: str) -> DataFrame:
+    """Store the window statistics, the karyotype table and the plotting tracks; returns the statistics."""
+    report = write_table(report, f"{out_dir}/window_stats")
     write_table(iv.rank_contigs(target_regions), f"{out_dir}/karyotype")
     write_table(dv.window_tracks(report), f"{out_dir}/window_tracks")
+    return report

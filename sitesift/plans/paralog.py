@@ -27,6 +27,7 @@ from sitesift.operators.sites import (
 )
 from sitesift.functions.columns import info_double, info_int
 from sitesift.session import materialize
+from sitesift.storage import stored
 
 
 class MissingThresholdError(RuntimeError):
@@ -191,11 +192,10 @@ class ParalogAnalysis:
         return ann.join(keep, ["chrom", "pos"], "left_semi")
 
     # ---------------------------------------------------------- outputs
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
-        """Write filtered sites in genome order, annotated calls, mismap and thresholds."""
+    def write(self, out_dir: str) -> DataFrame:
+        """Store filtered sites in genome order, annotated calls, mismap and thresholds; returns the sites."""
         out = out_dir.rstrip("/")
-        (self.filtered().repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos")
-         .write.mode(mode).parquet(f"{out}/filtered_sites"))
-        self.filtered_calls().write.mode(mode).parquet(f"{out}/filtered_calls")
-        self.mismap().write.mode(mode).partitionBy("individual_id").parquet(f"{out}/mismap")
-        self.thresholds().write.mode(mode).parquet(f"{out}/thresholds")
+        stored(self.spark, f"{out}/thresholds", self.thresholds)
+        stored(self.spark, f"{out}/mismap", self.mismap)
+        stored(self.spark, f"{out}/filtered_calls", self.filtered_calls)
+        return stored(self.spark, f"{out}/filtered_sites", self.filtered, sort_by=("chrom", "pos"))
