@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesift.functions.columns import ieee_divide, is_finite
+from sitesift.jobs.writers import coordinates, write_table, write_with_rejects
 from sitesift.operators import alignments as al
 from sitesift.operators.intervals import point_shards, regions_of_kind, spans_in_regions
 from sitesift.operators.ranking import global_rank
 from sitesift.operators.samples import MAX_SHEET_ROWS, library_ids, library_sizes, normalize_sheet
 from sitesift.plans.paralog import ParalogAnalysis
+from sitesift.session import materialize
 from sitesift.sources.tables import Tables
+from sitesift.storage import fresh_folder
 
 
 def _libraries(spark: SparkSession, data_dir: str) -> list[str]:
@@ -28,8 +31,10 @@ def usable_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "sample_id", "read_id", "flag", "chrom", "pos", "mapq", "cigar", "ref_span", "end_pos")
 
 
-def ingest_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = al.validate(Tables(spark, data_dir).alignments)
+def ingest_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid records with end positions, stored by library in coordinate order; invalid ones with a reason."""
+    valid, invalid = al.validate(Tables(spark, data_dir).alignments)
+    valid = write_with_rejects(valid, invalid, out_dir or fresh_folder(spark, "alignments"), "alignments", ("sample_id",), coordinates())
     return valid.select("sample_id", "read_id", "flag", "chrom", "pos", "end_pos", "mapq", "cigar")
 
 
@@ -55,9 +60,13 @@ def alignments_in_regions(spark: SparkSession, data_dir: str, kind: str = "targe
     return hits.select("sample_id", "read_id", "flag", "chrom", "pos", "cigar")
 
 
-def sort_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinate rank per library, unmapped records last, ties by read_id, flag, cigar."""
+def sort_alignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coordinate rank per library, unmapped records last, ties by read_id, flag, cigar.
+
+    The whole records are stored by library in this order.
+    """
     recs = al.distinct_alignments(Tables(spark, data_dir).alignments)
+    recs = write_table(recs, f"{out_dir or fresh_folder(spark, 'sorted')}/alignments", ("sample_id",), (*coordinates(), "cigar"))
     ranked = global_rank(recs, order=[F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag", "cigar"],
                          group=["sample_id"])
     return ranked.select("sample_id", "rank", "read_id", "flag", "chrom", "pos")
@@ -84,7 +93,8 @@ def sample_control_sites(spark: SparkSession, data_dir: str, n: int = 100, n_sli
     """
     t = Tables(spark, data_dir)
     control = regions_of_kind(t.bed_regions, "control")
-    depth = control_site_depth(spark, data_dir)
+    # Read twice: once to choose positions, once for their depths.
+    depth = materialize(control_site_depth(spark, data_dir), "control-depth")
     positions = point_shards(depth.select("chrom", "pos").distinct(), control, n_slices)
     w = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "chrom", "pos"), "chrom", "pos")
     chosen = positions.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
@@ -123,11 +133,14 @@ def ratio_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("rel_diff"))
 
 
-def paralog_filter_precise(spark: SparkSession, data_dir: str) -> DataFrame:
+def paralog_filter_precise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kept sites with ratios from control-region depth; see ``ParalogAnalysis.write`` for what is stored."""
     t = Tables(spark, data_dir)
+    out = out_dir or fresh_folder(spark, "filter")
+    medians = write_table(median_library_depth(spark, data_dir), f"{out}/library_medians")
     a = ParalogAnalysis(spark, t.target_calls, t.control_calls, t.sample_sheet, t.bed_regions,
-                        ratios=ratio_from_depth(spark, data_dir))
-    return a.filtered()
+                        ratios=_ratio_table(spark, data_dir, medians))
+    return a.write(out)
 
 
 # ------------------------------------------------------------------ pileup

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesift.jobs.writers import write_reads, write_table
 from sitesift.operators import clipping as cp
 from sitesift.operators import reads as rd
-from sitesift.operators.samples import MAX_SHEET_ROWS, normalize_sheet
+from sitesift.operators.samples import MAX_SHEET_ROWS, collect_sheet, normalize_sheet
+from sitesift.session import materialize
 from sitesift.sources.tables import Tables
+from sitesift.storage import fresh_folder
 
 
 def _lanes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +28,15 @@ def _adapters(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return sorted((r["name"], r["seq"]) for r in rows if r["name"] is not None and r["seq"] is not None)
 
 
-def ingest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = rd.validate(Tables(spark, data_dir).fastq_reads, _lanes(spark, data_dir))
-    return valid
+def ingest_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid reads with their library, stored by lane; invalid ones are stored with a reason.
+
+    A rerun with the same ``out_dir`` goes on with the lanes that are not finished.
+    """
+    out = out_dir or fresh_folder(spark, "reads")
+    valid, invalid = rd.validate(Tables(spark, data_dir).fastq_reads, _lanes(spark, data_dir))
+    write_table(invalid, f"{out}/rejected_reads")
+    return write_reads(valid, out)
 
 
 def merge_lanes(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
@@ -39,7 +48,8 @@ def merge_lanes(spark: SparkSession, data_dir: str, report: bool = True) -> Data
     reads = rd.distinct_reads(Tables(spark, data_dir).fastq_reads)
     lanes = F.broadcast(_lanes(spark, data_dir))  # one row per lane file of the sheet
     if report:
-        for r in reads.join(lanes, "fastq_id", "left_anti").groupBy("fastq_id").count().collect():
+        unknown = reads.join(lanes, "fastq_id", "left_anti").groupBy("fastq_id").count()
+        for r in collect_sheet(unknown, "lanes that the sample sheet doesn't list"):
             print(f"{r['count']} reads of lane {r['fastq_id']} are not in the sample sheet")
     return (reads.join(lanes, "fastq_id")
             .select("sample_id", "targetlib", "fastq_id", "read_name", "mate", "seq", "qual"))
@@ -103,9 +113,20 @@ def approx_distinct_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.approx_distinct_sequences(Tables(spark, data_dir).fastq_reads)
 
 
-def quality_trim_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    trimmed = rd.quality_trim(rd.distinct_reads(Tables(spark, data_dir).fastq_reads))
-    return rd.route_trimmed(trimmed).select("fastq_id", "read_name", "mate", "route", "seq", "qual")
+def write_fastq(reads: DataFrame, folder: str) -> None:
+    """Write reads as gzip FASTQ, by lane and route, in name order. ``folder`` must be new."""
+    fastq = F.concat_ws("\n", F.concat(F.lit("@"), F.col("read_name")), F.col("seq"), F.lit("+"), F.col("qual"))
+    key = ["fastq_id", "route", "read_name"]
+    (reads.repartitionByRange(*key).sortWithinPartitions(*key).select("fastq_id", "route", fastq.alias("value"))
+     .write.partitionBy("fastq_id", "route").option("compression", "gzip").text(folder))
+
+
+def quality_trim_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reads that survive quality trimming, with their route; also written as FASTQ."""
+    trimmed = rd.route_trimmed(rd.quality_trim(rd.distinct_reads(Tables(spark, data_dir).fastq_reads)))
+    trimmed = materialize(trimmed.select("fastq_id", "read_name", "mate", "route", "seq", "qual"), "trimmed")
+    write_fastq(trimmed, f"{out_dir or fresh_folder(spark, 'trimmed')}/fastq")
+    return trimmed
 
 
 def trim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,19 +221,18 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.unionByName(trimmed)
 
 
-def prepare_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trimmed reads of every lane, ready for mapping (QC tables come from ``write_prepared_reads``)."""
-    return trimmed_reads(spark, data_dir)
+def prepare_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trimmed reads of every lane, ready for mapping.
 
-
-def write_prepared_reads(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write trimmed reads per lane and route as gzip FASTQ, the QC summary and trim summary."""
-    out = out_dir.rstrip("/")
-    reads = trimmed_reads(spark, data_dir)
-    fastq = F.concat_ws("\n", F.concat(F.lit("@"), F.col("read_name")), F.col("seq"), F.lit("+"), F.col("qual"))
-    key = ["fastq_id", "route", "read_name"]
-    (reads.repartitionByRange(*key).sortWithinPartitions(*key)
-     .select("fastq_id", "route", fastq.alias("value"))
-     .write.mode("overwrite").partitionBy("fastq_id", "route").option("compression", "gzip").text(f"{out}/fastq"))
-    qc_summary(spark, data_dir).write.mode("overwrite").parquet(f"{out}/qc_summary")
-    trim_summary(spark, data_dir).write.mode("overwrite").parquet(f"{out}/trim_summary")
+    They are written as FASTQ by lane and route, with the QC summary of raw and
+    trimmed reads and the trim summary beside them.
+    """
+    out = (out_dir or fresh_folder(spark, "prepared")).rstrip("/")
+    reads = materialize(trimmed_reads(spark, data_dir), "trimmed")
+    write_fastq(reads, f"{out}/fastq")
+    adapters = _adapters(spark, data_dir)
+    stages = {"raw": Tables(spark, data_dir).fastq_reads, "trimmed": reads.drop("route")}
+    raw, trimmed = (_stage_summary(df, adapters, name) for name, df in stages.items())
+    write_table(raw.unionByName(trimmed), f"{out}/qc_summary")
+    write_table(trim_summary(spark, data_dir), f"{out}/trim_summary")
+    return reads

@@ -1,35 +1,40 @@
-"""Jobs over region lists, the sample sheet and the diversity report."""
+"""Jobs over region lists, the sample sheet and per-site diversity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from sitesift.jobs.writers import write_with_rejects
 from sitesift.operators import diversity as dv
 from sitesift.operators import intervals as iv
-from sitesift.operators.samples import libraries, unpaired_individuals
+from sitesift.operators.samples import collect_sheet, libraries, unpaired_individuals
 from sitesift.operators.sites import call_samples, single_record_sites
 from sitesift.sources.tables import Tables
+from sitesift.storage import fresh_folder
 
 
 # ------------------------------------------------------------ sample sheet
 
-def ingest_sample_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated, normalized row per library; rejected libraries and unpaired
-    individuals are reported."""
+def ingest_sample_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One validated, normalized row per library, stored with the rejected libraries beside them.
+
+    Rejected libraries and unpaired individuals are reported.
+    """
     accepted, rejected = libraries(Tables(spark, data_dir).sample_sheet)
-    for r in rejected.collect():
+    accepted = write_with_rejects(accepted, rejected, out_dir or fresh_folder(spark, "sheet"), "libraries")
+    for r in collect_sheet(rejected, "rejected libraries"):
         print(f"rejected library {r['sample_id']}: {r['reason']}")
-    for r in unpaired_individuals(accepted).collect():
+    for r in collect_sheet(unpaired_individuals(accepted), "individuals"):
         print(f"individual {r['individual_id']} lacks a {r['missing_role']} library")
     return accepted
 
 
 # --------------------------------------------------------------- intervals
 
-def ingest_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = iv.clean_intervals(Tables(spark, data_dir).bed_regions)
-    return valid
+def ingest_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid distinct region lines, stored with the invalid ones and their reasons beside them."""
+    valid, invalid = iv.clean_intervals(Tables(spark, data_dir).bed_regions)
+    return write_with_rejects(valid, invalid, out_dir or fresh_folder(spark, "intervals"), "intervals")
 
 
 def _target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesift.functions.columns import gt_called, gt_alleles
+from sitesift.jobs.writers import write_sites, write_table
 from sitesift.operators.samples import library_sizes
 from sitesift.operators.sites import (
     basic_filter_pass, distinct_records, single_record_sites, typed_records, with_allele_stats,
 )
 from sitesift.plans.paralog import FilterParams, ParalogAnalysis
 from sitesift.sources.tables import Tables
+from sitesift.storage import fresh_folder
 
 
 def analysis(spark: SparkSession, data_dir: str, ratios: DataFrame | None = None,
@@ -28,12 +30,12 @@ def analysis(spark: SparkSession, data_dir: str, ratios: DataFrame | None = None
 
 # -------------------------------------------------------------- typed sites
 
-def ingest_site_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both cohorts' records, deduplicated and typed, tagged with their cohort."""
+def ingest_site_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both cohorts' records, deduplicated and typed, stored by cohort and contig."""
     t = Tables(spark, data_dir)
     parts = [typed_records(distinct_records(df)).select(F.lit(name).alias("cohort"), "*")
              for name, df in (("target", t.target_calls), ("control", t.control_calls))]
-    return parts[0].unionByName(parts[1])
+    return write_sites(parts[0].unionByName(parts[1]), f"{out_dir or fresh_folder(spark, 'ingested')}/sites")
 
 
 def genotype_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,9 @@ def ratio_from_library_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- mismapping
 
-def mismap_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).mismap()
+def mismap_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Depths and MMCT of every individual at every site, stored."""
+    return write_table(analysis(spark, data_dir).mismap(), f"{out_dir or fresh_folder(spark, 'filter')}/mismap")
 
 
 def mean_mismap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +92,13 @@ def singlecopy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis(spark, data_dir).singlecopy()
 
 
-def singlecopy_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def singlecopy_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Median single-copy depth and limit of every individual, stored; individuals without one are reported."""
     a = analysis(spark, data_dir)
     missing = a.individuals_without_threshold()
     if missing:
         print("individuals without a clean single-copy site: " + ", ".join(missing))
-    return a.thresholds()
+    return write_table(a.thresholds(), f"{out_dir or fresh_folder(spark, 'filter')}/thresholds")
 
 
 def _singlecopy_groupings(sc: DataFrame) -> DataFrame:
@@ -183,8 +187,9 @@ def filter_sites(spark: SparkSession, data_dir: str) -> DataFrame:
         "chrom", "pos", "fail_mq", "fail_mq0f", "fail_mmmct", "fail_ndp", "kept")
 
 
-def paralog_filter_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).filtered()
+def paralog_filter_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kept sites with library-size ratios; see ``ParalogAnalysis.write`` for what is stored."""
+    return analysis(spark, data_dir).write(out_dir or fresh_folder(spark, "filter"))
 
 
 def site_filter_audit(spark: SparkSession, data_dir: str, params: FilterParams = FilterParams()) -> DataFrame:

@@ -11,25 +11,31 @@ from sitesift.operators.samples import collect_sheet
 from sitesift.storage import stored, stored_by_key
 
 
+def coordinates() -> tuple:
+    """Coordinate order of each library's alignments."""
+    return "sample_id", F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple = ()) -> DataFrame:
     """Store ``df`` at ``path``, unless that is done already, and read it back."""
-    return stored(df.sparkSession, path, lambda: df, partition_by, sort_by).select(*df.columns)
+    return stored(df.sparkSession, path, lambda: df, partition_by, sort_by, df.schema).select(*df.columns)
 
 
-def write_with_rejects(accepted: DataFrame, rejected: DataFrame, out_dir: str, name: str, sort_by: tuple = ()) -> DataFrame:
+def write_with_rejects(accepted: DataFrame, rejected: DataFrame, out_dir: str, name: str,
+                       partition_by: tuple[str, ...] = (), sort_by: tuple = ()) -> DataFrame:
     """Store the accepted rows, and the rejected ones with their reasons beside them; returns the accepted."""
     write_table(rejected, f"{out_dir}/rejected_{name}")
-    return write_table(accepted, f"{out_dir}/{name}", sort_by=sort_by)
+    return write_table(accepted, f"{out_dir}/{name}", partition_by, sort_by)
 
 
 def write_sites(sites: DataFrame, path: str) -> DataFrame:
     """Genotype records by cohort, contig and position. Ranges of the full key spread a large contig over many tasks."""
-    return write_table(sites, path, sort_by=("cohort", "chrom", "pos"))
+    return write_table(sites, path, ("cohort", "chrom"), ("cohort", "chrom", "pos"))
 
 
 def write_alignments(aln: DataFrame, path: str) -> DataFrame:
     """Alignments by library in coordinate order, unmapped last."""
-    return write_table(aln, path, sort_by=("sample_id", F.col("chrom").asc_nulls_last(), "pos", "read_id", "flag"))
+    return write_table(aln, path, ("sample_id",), coordinates())
 
 
 def write_reads(reads: DataFrame, out_dir: str, at_once: int = 1000) -> DataFrame:

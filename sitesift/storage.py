@@ -31,10 +31,11 @@ def complete_writes(spark: SparkSession, path: str) -> list[str]:
 
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: tuple[str, ...] = (),
-           sort_by: tuple[str | Column, ...] = ()) -> DataFrame:
+           sort_by: tuple[str | Column, ...] = (), schema: T.StructType | None = None) -> DataFrame:
     """The table at ``path``, computed and written first if no complete write exists.
 
-    With ``sort_by``, its files follow each other in that order.
+    With ``sort_by``, its files follow each other in that order. ``schema`` keeps
+    the types of partition columns, which are otherwise guessed from their values.
     """
     done = complete_writes(spark, path)
     if not done:
@@ -43,7 +44,7 @@ def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame], parti
             table = table.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         done = [f"{path}/write={uuid.uuid4().hex}"]
         table.write.partitionBy(*partition_by).parquet(done[0])
-    return spark.read.parquet(done[0])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(done[0])
 
 
 def stored_by_key(spark: SparkSession, path: str, build: Callable[[list[str]], DataFrame], key: str, values: list[str],
