@@ -7,7 +7,8 @@ original; the others are repeats. A shared passage may begin and end inside a
 sentence, so a run of neighbouring repeats is extended word by word into the units
 around it, as far as they agree with those around the originals. The passage is cut
 when it has ``MIN_WORDS`` words, so short stock sentences stay where they are. What
-is cut always agrees with an earlier place, so a first copy of it remains.
+is cut always agrees with an earlier place, and nothing is cut from the original of
+another repeat, so a whole first copy of each unit remains.
 """
 
 from __future__ import annotations
@@ -104,8 +105,8 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _cut(data: bytes, starts: np.ndarray, begin: np.ndarray, words: np.ndarray, repeats: list[int],
-         ends: list[dict]) -> tuple[str, list[dict]]:
-    """The text without its long repeated passages, and their code-point offsets."""
+         originals: set[int], ends: list[dict]) -> tuple[str, list[dict]]:
+    """The text without its long repeated passages, and their code-point offsets. ``originals`` stay whole."""
     edges = np.append(begin, len(starts))
     places = np.append(starts, len(data))
     around = {(e["unit"], e["after"]): np.array(e["words"], dtype=np.int64).view(np.uint64) for e in ends}
@@ -117,7 +118,8 @@ def _cut(data: bytes, starts: np.ndarray, begin: np.ndarray, words: np.ndarray,
         before = _agreeing(left[::-1], around.get((run[0], False), none)[::-1])
         after = _agreeing(right, around.get((run[-1], True), none))
         if before + b - a + after >= MIN_WORDS:
-            a, b = a - before * (before >= MIN_END_WORDS), b + after * (after >= MIN_END_WORDS)
+            a -= before * (before >= MIN_END_WORDS and run[0] - 1 not in originals)
+            b += after * (after >= MIN_END_WORDS and run[-1] + 1 not in originals)
             if passages and a <= passages[-1][1]:
                 a = passages.pop()[0]
             passages.append((a, b))
@@ -145,9 +147,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     place = F.struct("id", "unit")
     groups = (units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first != last").select("digest", "first"))
-    repeats = (units.join(groups, "digest").where(~place.eqNullSafe(F.col("first")))
-               .groupBy(F.col("id").alias("_id"))
-               .agg(F.collect_set(F.struct("unit", "digest", F.col("first.id").alias("origin"))).alias("_units")))
+    repeated = ~place.eqNullSafe(F.col("first"))
+    repeats = (units.join(groups, "digest").groupBy(F.col("id").alias("_id"))
+               .agg(F.collect_set(F.when(repeated, F.struct("unit", "digest", F.col("first.id").alias("origin")))).alias("_units"),
+                    F.collect_set(F.when(~repeated, F.col("unit"))).alias("_originals")).where("size(_units) > 0"))
     repeats = materialize(repeats, "repeats")
     ends = materialize(repeats.mapInArrow(_run_ends, "_id long, unit int, after boolean, digest long, origin long"), "run-ends")
     wanted = ends.select("origin", "digest").distinct().groupBy("origin").agg(F.collect_list("digest").alias("wanted"))
@@ -161,7 +164,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = (ends.join(around, "digest").select(F.col("_id").alias("_end_id"), F.struct("unit", "after", words.alias("words")).alias("end"))
             .where("size(end.words) > 0").groupBy("_end_id").agg(F.collect_list("end").alias("ends")))
     repeats = materialize(repeats.join(ends, F.col("_id").eqNullSafe(F.col("_end_id")), "left").select(
-        "_id", F.struct(F.col("_units.unit").alias("units"), "ends").alias("_repeats")), "repeats")
+        "_id", F.struct(F.col("_units.unit").alias("units"), F.col("_originals").alias("originals"), "ends").alias("_repeats")), "repeats")
     joined = docs.join(repeats, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left").drop("_id")
     schema = T.StructType([*docs.schema.fields, T.StructField(spans_col, SPANS)])
     at = docs.columns.index(text_col)
@@ -182,7 +185,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         i = rows[row + k]
                         mark = marks[int(i)].as_py()
                         new[i], spans[i] = _cut(data[offsets[k]:offsets[k + 1]].tobytes(), starts[own] - offsets[k],
-                                                begin[a:b] - begin[a], hashes[own], mark["units"], mark["ends"] or [])
+                                                begin[a:b] - begin[a], hashes[own], mark["units"], set(mark["originals"]), mark["ends"] or [])
                 columns[at] = pa.array(new, columns[at].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, span_type)], schema.names)
     return joined.mapInArrow(run, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitesift.llm.text_hash import SLAB_BYTES
 
-#: Words whose ids a worker remembers before it starts anew.
+#: Words whose ids a worker remembers before it forgets the older half.
 REMEMBERED = 700_000
 
 
@@ -27,7 +27,8 @@ def read_tokenizer(path: str) -> str:
 def _parts(word: str) -> tuple[str, ...]:
     """Parts of a word that a lower-casing tokenizer encodes on their own."""
     core, mark = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")
-    if not core.isalpha():
+    # Lower-casing may turn a letter into several characters, not all of them letters (İ).
+    if not core.isalpha() or not core.isascii() and not core.lower().isalpha():
         return (word,)
     core = core.lower() if core.isascii() else core
     return (core, mark) if mark else (core,)
@@ -68,7 +69,7 @@ class Encoder:
 
     def _encode(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2, None))
         new = set(chain.from_iterable(texts)).difference(self.known)
         # A word in letters has the ids of its lower-case form, and a mark after it has ids of its own.
         forms = {word: _parts(word) for word in new}

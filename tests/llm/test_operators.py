@@ -19,6 +19,7 @@ from sitesift.llm.mixing import mixed
 from sitesift.llm.packing import pack, packed_sequences
 from sitesift.llm.pseudonyms import permuted, pseudonymise, replacer
 from sitesift.llm.quality import with_quality
+from sitesift.llm.tokens import Encoder
 from sitesift.llm.url_filters import fitting_rule, host_of, judged_urls, page_links, path_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, size int"
@@ -90,6 +91,19 @@ def test_a_passage_may_begin_and_end_inside_sentences(spark):
     assert texts[1][start:end] == passage + " "
 
 
+def test_each_sentence_that_is_cut_stays_whole_somewhere(spark):
+    rng = random.Random(9)
+    end = sentence(rng, 5).lower()
+    twice = sentence(rng, 30)[:-1] + " " + end
+    stock = [twice, *(sentence(rng, 28)[:-1] + " " + end for _ in range(3)), sentence(rng, 26)]
+    # A sentence twice in a row after one that ends alike, and random mixtures.
+    texts = [f"{stock[1]}\n{twice} {twice}"] + [" ".join(rng.choice(stock) for _ in range(6)) for _ in range(12)]
+    rows = without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text.count(twice) == 1
+    left = " ".join(r.text for r in rows)
+    assert all(s in left for s in stock if any(s in t for t in texts)) and len(left) < sum(map(len, texts)) / 5
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and files."
     notice = ("The above copyright notice and this permission notice shall be included in all copies or\n"
@@ -226,3 +240,17 @@ def test_rules_and_links_judge_urls(spark):
     assert (got[0].host, got[0].path, got[4].path, got[5].host) == ("www.good.org", "/a", "", "")
     one = spark.range(1).select(fitting_rule(host_of(F.lit("a://xgood.org/")), path_of(F.lit("a://xgood.org/")), rules))
     assert one.first()[0] is None
+
+
+def test_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    # A byte-pair tokenizer over single characters, which lower-cases and splits at marks.
+    letters = "abcdefghijklmnopqrstuvwxyzéßğ̇i̇.,-0123"
+    vocabulary = {t: i for i, t in enumerate(dict.fromkeys(["?", *letters, *(c + "</w>" for c in letters), "ab", "ab</w>"]))}
+    whole = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("a", "b</w>")], unk_token="?", end_of_word_suffix="</w>"))
+    whole.normalizer = normalizers.Lowercase()
+    whole.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    texts = [None, "", "AB ab. Cab, É-ß 12.3", "EĞİTİMİ. İ, İab.", "a.b. ab\nab  .", "." * 5 + " ab.,"] * 2
+    got = [ids.tolist() for ids in Encoder(whole.to_str()).encode(texts)]
+    assert got == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
