@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesift.functions.columns import ieee_divide, is_finite
-from sitesift.jobs.writers import coordinates, write_table, write_with_rejects
+from sitesift.jobs.writers import coordinates, write_alignments, write_table, write_with_rejects
 from sitesift.operators import alignments as al
 from sitesift.operators.intervals import point_shards, regions_of_kind, spans_in_regions
 from sitesift.operators.ranking import global_rank
 from sitesift.operators.samples import MAX_SHEET_ROWS, library_ids, library_sizes, normalize_sheet
 from sitesift.plans.paralog import ParalogAnalysis
 from sitesift.session import materialize
+from sitesift.sources.bam import read_bam
 from sitesift.sources.tables import Tables
 from sitesift.storage import fresh_folder
 
@@ -38,6 +39,14 @@ def ingest_alignments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return valid.select("sample_id", "read_id", "flag", "chrom", "pos", "end_pos", "mapq", "cigar")
 
 
+def ingest_bam(spark: SparkSession, paths: list[str], out_dir: str | None = None) -> DataFrame:
+    """The records of users' BAM files, stored by library in coordinate order.
+
+    Nothing is returned unless every file was read to its end; a truncated or damaged one is named.
+    """
+    return write_alignments(read_bam(spark, paths), f"{out_dir or fresh_folder(spark, 'from-bam')}/alignments")
+
+
 def flagstat(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.flagstat(Tables(spark, data_dir).alignments)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitesift.operators import genome as gn
 from sitesift.operators.frequency import allele_frequency
 from sitesift.operators.intervals import regions_of_kind
+from sitesift.operators.near_copies import near_copies
 from sitesift.operators.sites import single_record_sites
 from sitesift.sources.tables import Tables
 
@@ -29,6 +30,12 @@ def target_repeats(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     return gn.repeated_words(t.genome_tiles, regions_of_kind(t.bed_regions, "target"), k)
 
 
+def paralog_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where else in the genome each target stretch has a near-copy: the paralogs that mismapped reads come from."""
+    t = Tables(spark, data_dir)
+    return near_copies(t.genome_tiles, regions_of_kind(t.bed_regions, "target"))
+
+
 def attach_reference_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genome base at each non-indel target site and whether it equals the record's REF."""
     t = Tables(spark, data_dir)
