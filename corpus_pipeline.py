@@ -9,8 +9,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitesift.llm import jobs
+from sitesift.llm.names import free_names
 from sitesift.llm.ngram_join import similarity_classes
 from sitesift.llm.pseudonyms import pseudonymise
 from sitesift.llm.quality import with_quality
@@ -23,10 +25,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates (5-word n-grams, Jaccard 0.8)."""
+    """Keep one document of each class of near duplicates (5-word n-grams, Jaccard 0.8).
+
+    ``docs`` is read from files: rows are known by their place in them, so that
+    documents with the same id, or none, are judged one by one. Texts without
+    words are like no other and stay.
+    """
     ship_package(spark)
-    repeats = similarity_classes(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    (row,) = free_names(docs, "row")
+    placed = docs.withColumn(row, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    repeats = (similarity_classes(placed, width=5, percent=80, id_col=row)
+               .where(F.col("component_id") != F.col(row)).select(row))
+    return placed.join(repeats, row, "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitesift.llm.licenses import documents_with_licenses
 from sitesift.llm.line_dedup import without_repeats
 from sitesift.llm.mixing import mixed
+from sitesift.llm.names import free_names
 from sitesift.llm.ngram_join import similarity_classes
 from sitesift.llm.packing import packed_sequences
 from sitesift.llm.pseudonyms import pseudonymise
@@ -38,8 +39,11 @@ def tokenizer() -> str:
 
 
 def pseudonym_key() -> bytes:
-    """The secret key of pseudonyms, from PSEUDONYM_KEY; without it a fixed key serves for trials only."""
-    return os.environ.get("PSEUDONYM_KEY", "trial key").encode()[:64]
+    """The secret key of pseudonyms, from PSEUDONYM_KEY."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to the secret key of the pseudonyms")
+    return key.encode()[:64]
 
 
 def topic(text: Column) -> Column:
@@ -102,11 +106,12 @@ def mix_documents(docs: DataFrame, *keep: str) -> DataFrame:
 
     The result has the columns ``keep`` of ``docs`` and ``mix``. Tokens are counted once and stored with them.
     """
-    marked = docs.withColumn("_topic", topic(F.coalesce("text", F.lit(""))))
-    columns = [*dict.fromkeys([*keep, "doc_id", "source", "lang", "_topic"])]
-    counted = materialize(with_token_counts(marked, tokenizer(), *columns, count_col="_tokens"), "counted")
-    cell = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("_topic")}
-    return mixed(counted, cell, F.col("_tokens")).select(*keep, "mix")
+    topics, tokens = free_names(docs, "topics", "tokens")
+    marked = docs.withColumn(topics, topic(F.coalesce("text", F.lit(""))))
+    columns = [*dict.fromkeys([*keep, "doc_id", "source", "lang", topics])]
+    counted = materialize(with_token_counts(marked, tokenizer(), *columns, count_col=tokens), "counted")
+    cell = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topics)}
+    return mixed(counted, cell, F.col(tokens)).select(*keep, "mix")
 
 
 def documents_mixed(spark: SparkSession, data_dir: str) -> DataFrame:

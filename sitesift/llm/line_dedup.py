@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitesift.llm.text_hash import hash_runs, hash_spans, slabs, word_spans
+from sitesift.llm.names import free_names
 from sitesift.session import materialize
 
 MIN_WORDS = 25
@@ -165,7 +166,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where("size(end.words) > 0").groupBy("_end_id").agg(F.collect_list("end").alias("ends")))
     repeats = materialize(repeats.join(ends, F.col("_id").eqNullSafe(F.col("_end_id")), "left").select(
         "_id", F.struct(F.col("_units.unit").alias("units"), F.col("_originals").alias("originals"), "ends").alias("_repeats")), "repeats")
-    joined = docs.join(repeats, F.col(id_col).cast("long").eqNullSafe(F.col("_id")), "left").drop("_id")
+    of, found = free_names(docs, "of", "found")
+    joined = docs.join(repeats.toDF(of, found), F.col(id_col).cast("long").eqNullSafe(F.col(of)), "left").drop(of)
     schema = T.StructType([*docs.schema.fields, T.StructField(spans_col, SPANS)])
     at = docs.columns.index(text_col)
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))

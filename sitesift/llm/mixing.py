@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesift.llm.names import free_names
 from sitesift.operators.broadcast import bounded_broadcast
 from sitesift.session import materialize
 
-MAX_ROUNDS, TOLERANCE = 8, 0.02
+#: Fitting ends when no weight moves by more than this share in a round. The share grows
+#: a little each round, so that it also ends where targets contradict each other.
+TOLERANCE, EASING = 0.005, 1.1
 
 
 def tempered_targets(cells: DataFrame, column: str, power: float = 0.7) -> DataFrame:
@@ -27,9 +30,9 @@ def tempered_targets(cells: DataFrame, column: str, power: float = 0.7) -> DataF
 def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float) -> DataFrame:
     """``cells`` with ``probability``: their weights meet all targets, and sum to ``keep_share`` of all tokens.
 
-    Fitting stops when no total is off by more than two hundredths, or after
-    ``MAX_ROUNDS``; targets that the cells cannot fill stay partly unfilled. The
-    weights are stored after each round, so plans stay small however many it takes.
+    Fitting goes on until the weights stop moving; targets that the cells cannot
+    fill stay partly unfilled. The weights are stored after each round, so plans
+    stay small however many it takes.
     """
     total = cells.agg(F.sum("tokens")).first()[0]
     if not total:
@@ -39,20 +42,18 @@ def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], keep_share: fl
         share = target.withColumnRenamed("share", f"_share_{column}")
         cells = cells.join(share, F.col(column).eqNullSafe(F.col("target_value")), "left").drop("target_value")
     cells = materialize(cells, "cells")
-    for _ in range(MAX_ROUNDS):
-        step = cells.withColumn("off", F.lit(0.0))
+    moved, accepted = 1.0, TOLERANCE
+    while moved > accepted:
+        step = cells.withColumn("old", F.col("weight"))
         for column in targets:
             # The window spans cells, not documents: one value's combinations with the other columns.
             now = F.sum("weight").over(Window.partitionBy(column))
             factor = F.coalesce(F.try_divide(F.col(f"_share_{column}") * keep_share * total, now), F.lit(1.0))
             step = (step.withColumn("_factor", factor)
-                    .withColumn("weight", F.least("tokens", F.col("weight") * F.col("_factor")))
-                    .withColumn("off", F.greatest("off", F.abs(F.col("_factor") - 1))).drop("_factor"))
+                    .withColumn("weight", F.least("tokens", F.col("weight") * F.col("_factor"))).drop("_factor"))
         stored = materialize(step, "cells")
-        off = stored.agg(F.max("off")).first()[0]
-        cells = stored.drop("off")
-        if off < TOLERANCE:
-            break
+        moved = stored.agg(F.max(F.abs(F.try_divide("weight", "old") - 1))).first()[0] or 0.0
+        cells, accepted = stored.drop("old"), accepted * EASING
     return cells.select(*targets, (F.col("weight") / F.col("tokens")).alias("probability"))
 
 
@@ -65,6 +66,7 @@ def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, keep_shar
     others are flattened by ``tempered_targets``. Documents without tokens carry
     no weight and are never drawn. Rows with equal ids are drawn together.
     """
+    cell, probability = free_names(docs, "cell", "probability")
     marked = docs.drop("mix").withColumn("mix", F.struct(
         *[expression.cast("string").alias(name) for name, expression in columns.items()],
         F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens")))
@@ -74,10 +76,10 @@ def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, keep_shar
     targets = {c: materialize((given[c] if c in given else tempered_targets(cells, c))
                               .select(F.col("value").alias("target_value"), "share"), "targets") for c in columns}
     cells = fitted_cells(cells, targets, keep_share).select(
-        F.struct(*columns).alias("_cell"), F.col("probability").alias("_probability"))
-    same = [F.col("mix")[c].eqNullSafe(F.col("_cell")[c]) for c in columns]
+        F.struct(*columns).alias(cell), F.col("probability").alias(probability))
+    same = [F.col("mix")[c].eqNullSafe(F.col(cell)[c]) for c in columns]
     chance = (F.pmod(F.xxhash64(F.col(id_col), F.lit("mix")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return (marked.join(bounded_broadcast(cells, 100_000), same).where(F.col("mix.tokens") > 0)
-            .where(chance < F.col("_probability"))
-            .withColumn("mix", F.col("mix").withField("probability", F.col("_probability")))
-            .drop("_cell", "_probability"))
+            .where(chance < F.col(probability))
+            .withColumn("mix", F.col("mix").withField("probability", F.col(probability)))
+            .drop(cell, probability))

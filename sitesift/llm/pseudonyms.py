@@ -1,7 +1,7 @@
 """Pseudonyms for personal data that keep each value's format.
 
-E-mail names, phone numbers, payment cards, network addresses, dates and quoted
-access tokens are validated, read as a number within their own format, and
+E-mail names, phone numbers, payment cards, bank accounts (IBAN), social security
+numbers, network addresses, dates and quoted access tokens are validated, read as a number within their own format, and
 permuted there by a keyed Feistel network. Equal values get equal pseudonyms in
 every document, different values different ones, and the text keeps its length.
 """
@@ -25,7 +25,9 @@ PATTERN = re.compile(
     r"|(?P<secret>(?i:token|secret|password|api_?key)['\"]?\s*[:=]\s*['\"])(?P<value>[\w+/=.-]{8,})(?=['\"])"
     r"|(?<![\w.])(?:"
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)"
+    r"|(?P<date>\d{4}([-/.])\d\d?\6\d\d?|\d\d?([-/.])\d\d?\7\d{4})(?!\w)"
+    r"|(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
+    r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?!\w))")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049
@@ -47,13 +49,26 @@ def permuted(value: int, size: int, key: bytes, tweak: str) -> int:
             return value
 
 
-def _permute_characters(text: str, key: bytes, tweak: str) -> str:
+def _alphabets(text: str, hexadecimal: bool) -> list[str]:
+    """The sets of characters within which those of ``text`` are replaced."""
+    alone = ("0123456789", "0123456789abcdef", "0123456789ABCDEF") if hexadecimal else ()
+    return next(([s] for s in alone if not set(text) - set(s)),
+                ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+
+
+def _permute_characters(text: str, key: bytes, tweak: str, hexadecimal: bool = True) -> str:
     """Permute digits among digits and ASCII letters among letters of the same case; the rest stays.
 
-    A text of hexadecimal digits stays one.
+    With ``hexadecimal``, a text of hexadecimal digits stays one, and no other text becomes one.
     """
-    alphabets = next(([s] for s in ("0123456789", "0123456789abcdef", "0123456789ABCDEF") if not set(text) - set(s)),
-                     ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+    alphabets = _alphabets(text, hexadecimal)
+    while True:
+        text = _permute_within(text, alphabets, key, tweak)
+        if _alphabets(text, hexadecimal) == alphabets:
+            return text
+
+
+def _permute_within(text: str, alphabets: list[str], key: bytes, tweak: str) -> str:
     sets = [next((s for s in alphabets if c in s), c) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
@@ -86,16 +101,46 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    parts = [int(x) for x in re.split(r"\D", text)]
-    try:
-        day = dt.date(*parts) if len(text.split("-")[0]) == 4 else dt.date(*reversed(parts))
-    except ValueError:
-        return None
-    number = day.toordinal() - FIRST_DAY
-    if not 0 <= number < DAYS:
+    """Year first, or day first; a date that is only valid with the month first stays one of that kind."""
+    parts = re.split(r"\D", text)
+    for order in ["ymd"] if len(parts[0]) == 4 else ["dmy", "mdy"]:
+        given = {c: int(p) for c, p in zip(order, parts)}
+        try:
+            number = dt.date(given["y"], given["m"], given["d"]).toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        while 0 <= number < DAYS:
+            number = permuted(number, DAYS, key, "date")
+            day = dt.date.fromordinal(FIRST_DAY + number)
+            new = [str({"y": day.year, "m": day.month, "d": day.day}[c]).zfill(len(p)) for c, p in zip(order, parts)]
+            if [*map(len, new)] == [*map(len, parts)] and (order != "mdy" or day.day > 12):
+                return _refill(text, "".join(new))
+    return None
+
+
+def _ssn(text: str, key: bytes) -> str | None:
+    """Area, group and serial number are never all zeros, nor the area 666 or from 900 on."""
+    def valid(digits: str) -> bool:
+        return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+    digits = text.replace("-", "")
+    if not valid(digits):
         return None
-    day = dt.date.fromordinal(FIRST_DAY + permuted(number, DAYS, key, "date"))
-    return _refill(text, day.strftime("%Y%m%d" if "-" in text else "%d%m%Y"))
+    while not valid(digits := f"{permuted(int(digits), 10**9, key, 'ssn'):09}"):
+        pass
+    return _refill(text, digits)
+
+
+def _iban(text: str, key: bytes) -> str | None:
+    """The account within its country and format, with new check digits. Words behind it may be part of ``text``."""
+    def rest(account: str) -> int:
+        return int("".join(str(int(c, 36)) for c in account)) % 97
+    while len(plain := text.replace(" ", "")) >= 15:
+        if rest(plain[4:] + plain[:4]) == 1:
+            body = _permute_characters(plain[4:], key, "iban" + plain[:2], hexadecimal=False)
+            left = iter(f"{plain[:2]}{98 - rest(body + plain[:2] + '00'):02}{body}")
+            return "".join(c if c == " " else next(left) for c in text)
+        text = text.rpartition(" ")[0]
+    return None
 
 
 def _ip(text: str, key: bytes) -> str | None:
@@ -122,7 +167,7 @@ def _phone(text: str, key: bytes) -> str:
 
 def replacer(key: bytes) -> Callable[[str], tuple[str, list[dict]]]:
     """A function from a text to its pseudonymised text and the replaced spans."""
-    kinds = {"card": _card, "date": _date, "ip": _ip, "phone": _phone,
+    kinds = {"card": _card, "date": _date, "ip": _ip, "phone": _phone, "ssn": _ssn, "iban": _iban,
              "email": lambda t, k: _permute_characters(t, k, "email"),
              "value": lambda t, k: _permute_characters(t, k, "secret")}
 
@@ -136,7 +181,8 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, list[dict]]]:
             kind = m.lastgroup
             new = pseudonym(kind, m[kind])
             if new is not None:
-                start, end = m.span(kind)
+                start = m.start(kind)
+                end = start + len(new)
                 parts += [text[at:start], new]
                 at = end
                 spans.append({"kind": "secret" if kind == "value" else kind, "start": start, "end": end})
@@ -147,7 +193,7 @@ def replacer(key: bytes) -> Callable[[str], tuple[str, list[dict]]]:
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text", spans_col: str = "pseudonyms") -> DataFrame:
     """``docs`` with personal data in the text replaced, and the replaced spans (code points) in ``spans_col``.
 
-    Numbers that fail validation (card check digit, calendar date, address range)
+    Numbers that fail validation (check digits, calendar date, address range)
     stay as they are. A null text stays null with no spans. All other columns and
     rows pass unchanged; an existing ``spans_col`` is replaced.
     """

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesift.llm.names import free_names
 from sitesift.session import materialize
 
 #: Frequent words of English, German, French and Spanish.
@@ -80,10 +81,11 @@ def _class_shares(text: Column, word_chars: Column) -> Column:
 
 
 def _word_shares(words: Column) -> Column:
-    """Shares of each common word among all common words of the text."""
+    """Shares of each common word among all common words of the text; a last bin is 1 if it has none."""
     hits = F.filter(words, lambda w: w.isin(COMMON_WORDS))
-    return _let(hits, lambda h: F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: (
-        F.size(h) - F.size(F.array_remove(h, c))) / F.greatest(F.size(h), F.lit(1))))
+    return _let(hits, lambda h: F.concat(F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda c: (
+        F.size(h) - F.size(F.array_remove(h, c))) / F.greatest(F.size(h), F.lit(1))),
+        F.array((F.size(h) == 0).cast("double"))))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -110,7 +112,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                               *_histograms(text, w, F.length(F.array_join(w, ""))))).alias("h"))
               .where("h.c[4] < 1"))
     medians = F.array(*[F.percentile_approx(F.col("h.c")[i], 0.5, 1000) for i in range(len(NOT_IN_CLASS) + 2)])
-    means = F.array(*[F.avg(F.col("h.w")[i]) for i in range(len(COMMON_WORDS))])
+    means = F.array(*[F.avg(F.col("h.w")[i]) for i in range(len(COMMON_WORDS) + 1)])
     return (shares.rollup("lang").agg(medians.alias("c"), means.alias("w"))
             .withColumn("c", _let(F.col("c"), lambda c: F.transform(
                 c, lambda x: x / F.aggregate(c, F.lit(0.0), lambda s, y: s + y)))))
@@ -124,14 +126,15 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     reference over all languages. Rows are neither added nor lost; a column
     already named ``quality`` is replaced.
     """
+    own, overall_reference, ref_lang = free_names(docs, "own", "overall", "ref_lang")
     references = materialize(language_references(docs, text_col, lang_col), "references")
     known = F.broadcast(references.where("lang is not null and lang != ''").select(
-        F.col("lang").alias("_ref_lang"), F.struct("c", "w").alias("_own")))
-    overall = F.broadcast(references.where("lang is null").select(F.struct("c", "w").alias("_all")))
-    docs = (docs.drop("quality").join(known, F.col(lang_col) == F.col("_ref_lang"), "left").drop("_ref_lang")
+        F.col("lang").alias(ref_lang), F.struct("c", "w").alias(own)))
+    overall = F.broadcast(references.where("lang is null").select(F.struct("c", "w").alias(overall_reference)))
+    docs = (docs.drop("quality").join(known, F.col(lang_col) == F.col(ref_lang), "left").drop(ref_lang)
             .join(overall, F.lit(True), "left"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    reference = F.coalesce("_own", "_all")
+    reference = F.coalesce(own, overall_reference)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -151,4 +154,4 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             d["c"].alias("class_distance"), d["w"].alias("word_distance"),
             (~failed & ((m["n_words"] < MIN_JUDGED_WORDS)
                         | ((d["c"] <= MAX_CLASS_DISTANCE) & (d["w"] <= MAX_WORD_DISTANCE)))).alias("kept")))
-    return docs.withColumn("quality", _let(_let(_words(text), measured), judged)).drop("_own", "_all")
+    return docs.withColumn("quality", _let(_let(_words(text), measured), judged)).drop(own, overall_reference)

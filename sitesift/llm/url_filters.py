@@ -13,11 +13,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesift.llm.names import free_names
 from sitesift.session import materialize
 
-DAMPING, ROUNDS = 0.85, 9
-#: Rounds between two stored score tables.
-STORE_EVERY = 3
+DAMPING = 0.85
+#: Scores are final when the rounds between two stored tables move less than this, out of 1 for each kind.
+TOLERANCE = 0.001
+STORE_EVERY = 5
 
 
 def host_of(url: Column) -> Column:
@@ -55,6 +57,7 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust``; ``hosts`` has (``host``, ``trusted``, ``blocked``).
 
     Each kind of score sums to at most 1. Several links between two hosts count once.
+    Rounds go on until the scores settle and every host that links reach has one.
     """
     pairs = links.select("src", "dst").distinct()
     edges = (pairs.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"))
@@ -66,13 +69,19 @@ def host_scores(hosts: DataFrame, links: DataFrame) -> DataFrame:
     sizes = seeds.groupBy("kind").agg(F.count("*").alias("n"))
     seeds = materialize(seeds.join(sizes, "kind").select("kind", "host", (1 / F.col("n")).alias("score")), "host-seeds")
     base = seeds.withColumn("score", F.col("score") * (1 - DAMPING))
-    scores = seeds
-    for k in range(1, ROUNDS + 1):
-        passed = edges.join(scores, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
-        scores = passed.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if k % STORE_EVERY == 0:
-            scores = materialize(scores, "host-scores")
+    scores, settled = seeds, False
+    while not settled:
+        before = scores
+        for _ in range(STORE_EVERY):
+            passed = edges.join(scores, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (DAMPING * F.col("score") / F.col("degree")).alias("score"))
+            scores = passed.unionByName(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = materialize(scores, "host-scores")
+        change = (scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host")
+                  .agg(F.sum("score").alias("by"), F.count("*").alias("tables"), F.max("score").alias("now"))
+                  .agg(F.coalesce(F.sum(F.abs("by")), F.lit(0.0)).alias("moved"),
+                       F.count_if((F.col("tables") == 1) & (F.col("now") > 0)).alias("reached")).first())
+        settled = change.moved < TOLERANCE and not change.reached
     amount = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
               for k in ("trust", "distrust")}
     return scores.groupBy("host").agg(*amount.values())
@@ -86,17 +95,18 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], links: Data
     have an empty host and path and are allowed for want of evidence.
     """
     url = F.col(url_col)
-    marked = pages.drop("filter").withColumn("_host", host_of(url)).withColumn("_path", path_of(url))
-    marked = marked.withColumn("_rule", fitting_rule(F.col("_host"), F.col("_path"), rules))
-    hosts = marked.where("_host != ''").groupBy(F.col("_host").alias("host")).agg(
-        F.coalesce(F.bool_or(F.col("_rule.verdict") == "allow"), F.lit(False)).alias("trusted"),
-        F.coalesce(F.bool_or(F.col("_rule.verdict") == "block"), F.lit(False)).alias("blocked"))
-    scores = host_scores(hosts, links).select(
-        F.col("host").alias("_scored"), F.col("trust").alias("_trust"), F.col("distrust").alias("_distrust"))
-    trust, distrust = F.coalesce("_trust", F.lit(0.0)), F.coalesce("_distrust", F.lit(0.0))
-    verdict = F.coalesce("_rule.verdict", F.when(distrust > trust, "block").otherwise("allow"))
+    host, path, rule, scored = free_names(pages, "host", "path", "rule", "scored")
+    marked = pages.drop("filter").withColumn(host, host_of(url)).withColumn(path, path_of(url))
+    marked = marked.withColumn(rule, fitting_rule(F.col(host), F.col(path), rules))
+    ruling = F.col(rule)["verdict"]
+    hosts = marked.where(F.col(host) != "").groupBy(F.col(host).alias("host")).agg(
+        F.coalesce(F.bool_or(ruling == "allow"), F.lit(False)).alias("trusted"),
+        F.coalesce(F.bool_or(ruling == "block"), F.lit(False)).alias("blocked"))
+    scores = host_scores(hosts, links).select(F.struct("host", "trust", "distrust").alias(scored))
+    trust, distrust = (F.coalesce(F.col(scored)[c], F.lit(0.0)) for c in ("trust", "distrust"))
+    verdict = F.coalesce(ruling, F.when(distrust > trust, "block").otherwise("allow"))
     names = [c for c in pages.columns if c != "filter"]
-    return (marked.join(scores, F.col("_host") == F.col("_scored"), "left")
-            .select(*names, F.struct(F.col("_host").alias("host"), F.col("_path").alias("path"),
-                                     F.col("_rule.rule").alias("rule"), verdict.alias("verdict"),
+    return (marked.join(scores, F.col(host) == F.col(scored)["host"], "left")
+            .select(*names, F.struct(F.col(host).alias("host"), F.col(path).alias("path"),
+                                     F.col(rule)["rule"].alias("rule"), verdict.alias("verdict"),
                                      trust.alias("trust"), distrust.alias("distrust")).alias("filter")))
