@@ -19,7 +19,7 @@ from sitesift.session import materialize
 DAMPING = 0.85
 #: Scores are final when the rounds between two stored tables move less than this, out of 1 for each kind.
 TOLERANCE = 0.001
-STORE_EVERY = 5
+STORE_EVERY = 3
 
 
 def host_of(url: Column) -> Column:
