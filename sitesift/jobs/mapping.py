@@ -9,11 +9,13 @@ from sitesift.jobs.writers import write_alignments
 from sitesift.operators import alignments as al
 from sitesift.operators import genome as gn
 from sitesift.operators import mapping as mp
+from sitesift.session import materialize
 from sitesift.sources.tables import Tables
 
 
 def _index(spark: SparkSession, data_dir: str, k: int = 21) -> DataFrame:
-    return gn.seed_index(Tables(spark, data_dir).genome_tiles, k=k, max_hits=100)
+    """The seed index, stored so that its true size decides how reads meet it."""
+    return materialize(gn.seed_index(Tables(spark, data_dir).genome_tiles, k=k, max_hits=100), "seed-index")
 
 
 def map_paired_reads(spark: SparkSession, data_dir: str) -> DataFrame:
