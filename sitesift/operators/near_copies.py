@@ -67,7 +67,8 @@ def candidates(stretches: DataFrame, genome: DataFrame) -> DataFrame:
                                               (F.col("pos") - 1).alias("other"))
     low = F.when(F.col("strand") == "+", F.col("other") - F.col("at")).otherwise(
         F.col("other") + SEED + F.col("at") - SPAN)
-    met = both.join(words, "seed").select("chrom", "start", "strand", "other_chrom", low.alias("other_low"))
+    # Words grow out of few long rows, so Spark takes both sides for small; neither fits one machine.
+    met = both.join(words.hint("merge"), "seed").select("chrom", "start", "strand", "other_chrom", low.alias("other_low"))
     itself = (F.col("strand") == "+") & (F.col("chrom") == F.col("other_chrom")) & (F.col("start") == F.col("other_low"))
     return met.where(~itself).groupBy(*PLACE).count().where(F.col("count") >= SHARED_SEEDS).drop("count")
 

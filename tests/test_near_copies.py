@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from sitesift.operators.near_copies import near_copies
+from sitesift.operators.near_copies import SPAN, candidates, near_copies
 
 COMPLEMENT = str.maketrans("ACGT", "TGCA")
 
@@ -82,3 +82,13 @@ def test_nothing_alike(spark):
     contigs = {"a": "".join(rng.choices("ACGT", k=700))}
     assert found(spark, contigs, [("a", 0, 700)]) == set()
     assert found(spark, contigs, []) == set()
+
+
+def test_words_of_both_sides_are_shuffled(spark):
+    """Spark takes words for as small as the stretches that hold them; no machine must hold all of them."""
+    rng = random.Random(5)
+    tiles = spark.createDataFrame([("a", 0, "".join(rng.choice("ACGT") for _ in range(1500)))], "chrom string, start long, seq string")
+    stretches = spark.createDataFrame([("a", 0, 500, "".join(rng.choice("ACGT") for _ in range(SPAN)))],
+                                      "chrom string, start long, words int, seq string")
+    plan = candidates(stretches, tiles)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
