@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sitesift.operators.alignments import DEPTH_BIN, site_depth
+from sitesift.operators.alignments import DEPTH_BIN, pileup, site_depth
 from sitesift.sources.tables import SCHEMAS
 
 
@@ -27,3 +27,14 @@ def test_depth_over_bin_edges_and_without_shuffling_positions(spark):
             if p > at:
                 want.setdefault(p, {"a": 0, "b": 0, "none": 0})[name] += 1
     assert sorted((r["pos"], r["sample_id"], r["depth"]) for r in depth.collect()) == sorted((p, s, n) for p, d in want.items() for s, n in d.items())
+
+
+def test_the_better_base_of_two_mates_counts_and_only_larger_groups_are_sorted(spark):
+    aln = _records(spark, [
+        ("a", "x", 0x43, 1, "2M1D3M", "AAAAA", "IIIII"), ("a", "x", 0x83, 2, "1M1I4M", "CCCCCC", "IIJ#JI"),
+        ("a", "three", 0x43, 1, "1M", "A", "I"), ("a", "three", 0x83, 1, "1M", "C", "J"), ("a", "three", 0x843, 1, "1M", "G", "I")])
+    pile = pileup(aln, spark.createDataFrame([("c", 0, 50)], "chrom string, start long, end long"))
+    got = sorted((r["read_id"], r["pos"], r["base"]) for r in pile.collect())
+    # Read 1 wins ties; position 3, deleted in read 1, comes from read 2.
+    assert got == [("three", 1, "C"), ("x", 1, "A"), ("x", 2, "A"), ("x", 3, "C"), ("x", 4, "A"), ("x", 5, "C"), ("x", 6, "A")]
+    assert "> 2)" in _plan(pile)
