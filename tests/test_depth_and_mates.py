@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sitesift.operators import alignments
 from sitesift.operators.alignments import DEPTH_BIN, pileup, site_depth
 from sitesift.sources.tables import SCHEMAS
 
@@ -38,3 +39,11 @@ def test_the_better_base_of_two_mates_counts_and_only_larger_groups_are_sorted(s
     # Read 1 wins ties; position 3, deleted in read 1, comes from read 2.
     assert got == [("three", 1, "C"), ("x", 1, "A"), ("x", 2, "A"), ("x", 3, "C"), ("x", 4, "A"), ("x", 5, "C"), ("x", 6, "A")]
     assert "> 2)" in _plan(pile)
+
+
+def test_a_pileup_has_more_tasks_for_more_bases(spark, monkeypatch):
+    monkeypatch.setattr(alignments, "BASES_PER_TASK", 10)
+    aln = _records(spark, [("a", f"r{k}", 0, k + 1, "8M", "ACGTACGT", "I" * 8) for k in range(40)])
+    pile = alignments.pileup(aln, spark.createDataFrame([("c", 0, 50)], "chrom string, start long, end long"))
+    assert "rangepartitioning" in _plan(pile) and ", 32), REPARTITION_BY_NUM" in _plan(pile)
+    assert pile.count() == 40 * 8
