@@ -6,6 +6,8 @@ folder's documents and returns the packed sequences.
 
 from __future__ import annotations
 
+import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +42,14 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data."""
+    """Put pseudonyms in place of personal data.
+
+    Without PSEUDONYM_KEY a secret random key serves this run alone: equal values
+    still get equal pseudonyms, but other ones than in the next run.
+    """
     ship_package(spark)
-    return pseudonymise(docs, jobs.pseudonym_key()).select(*docs.columns)
+    key = jobs.pseudonym_key() if os.environ.get("PSEUDONYM_KEY") else secrets.token_bytes(32)
+    return pseudonymise(docs, key).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -69,6 +69,14 @@ def test_pseudonyms_need_a_key(monkeypatch):
         pseudonym_key()
 
 
+def test_the_pipeline_draws_a_secret_key_where_none_is_set(spark, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    # Made-up addresses.
+    docs = spark.createDataFrame([(1, "ask jane.roe@mail.example"), (2, "ask jane.roe@mail.example")], "doc_id long, text string")
+    runs = [[r.text for r in corpus_pipeline.replace_personal_data(spark, docs, "").collect()] for _ in range(2)]
+    assert all(a == b and "jane.roe" not in a for a, b in runs) and runs[0] != runs[1]
+
+
 def test_columns_may_have_any_name(spark):
     text = " ".join([PROSE] * 3) + "."
     docs = spark.createDataFrame([(1, text, "en", "http://a.b/c"), (2, text, "en", None)],
