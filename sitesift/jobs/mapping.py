@@ -33,5 +33,5 @@ def align_and_sort_reads(spark: SparkSession, data_dir: str, out_dir: str | None
     write the alignments per library in coordinate order first."""
     aln = map_paired_reads(spark, data_dir)
     if out_dir is not None:
-        aln = write_alignments(aln, out_dir)
+        aln = write_alignments(materialize(aln, "unsorted-alignments"), out_dir)
     return al.flagstat(aln)
