@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sitesift.operators import diversity as dv
 from sitesift.operators import mismap as mm
 from sitesift.operators.distinct import ROWS_PER_TASK, distinct_rows, tasks_for
 from sitesift.operators.samples import Cohort, Individual
@@ -39,3 +40,11 @@ def test_calls_of_a_site_are_looked_up_once(spark):
     site_mm = mm.site_mismap(sites, Cohort((Individual("i", "t", "k", 0.5),), ("t", "k")))
     assert _plan(site_mm, "analyzed").count("array_position(") == 2
     assert site_mm.first()["mm"][0]["mmct"] == 0.5
+
+
+def test_alleles_of_a_site_are_listed_once(spark):
+    pops = [dv.Population("p", ("t", "k"))]
+    for terms in (dv.site_differences, dv.site_divergence):
+        assert _plan(terms(_calls(spark, (1, "0/1", 4)), pops), "analyzed").count("array_contains(") == 1
+    row = dv.site_differences(_calls(spark, (1, "0/1", 4)), pops).first()
+    assert (row["n_alleles"], row["count_diffs"], row["count_comparisons"], row["count_missing"]) == (4, 4, 6, 0)
