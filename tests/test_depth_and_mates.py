@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sitesift.operators import alignments
 from sitesift.operators.alignments import DEPTH_BIN, pileup, site_depth
+from sitesift.operators.intervals import BIN_SIZE
 from sitesift.sources.tables import SCHEMAS
 
 
@@ -47,3 +48,18 @@ def test_a_pileup_has_more_tasks_for_more_bases(spark, monkeypatch):
     pile = alignments.pileup(aln, spark.createDataFrame([("c", 0, 50)], "chrom string, start long, end long"))
     assert "rangepartitioning" in _plan(pile) and ", 32), REPARTITION_BY_NUM" in _plan(pile)
     assert pile.count() == 40 * 8
+
+
+def test_a_pileup_shuffles_only_records_that_reach_into_the_regions(spark, monkeypatch):
+    monkeypatch.setattr(alignments, "BASES_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    edge = BIN_SIZE - 2
+    aln = _records(spark, [
+        ("a", "x", 0x43, edge, "4M", "AAAA", "IIII"), ("a", "x", 0x43, edge, "4M", "AAAA", "IIII"), ("a", "x", 0x83, edge + 1, "4M", "CCCC", "JIII"),
+        ("a", "x", 0x843, 9, "4M", "GGGG", "IIII"), ("a", "gap", 0, edge - 9, "2M30N2M", "TTTT", "IIII"), ("a", "none", 0, edge, "*", "GGGG", "IIII"),
+        *(("a", f"far{k}", 0, 50, "4M", "GGGG", "IIII") for k in range(9 * cores))])
+    pile = pileup(aln, spark.createDataFrame([("c", edge - 1, edge + 6), ("c", edge, edge + 9)], "chrom string, start long, end long"))
+    # Four records near the regions; as they cross a bin edge, their 16 bases count twice here.
+    assert f", {max(cores, 32)}), REPARTITION_BY_NUM" in _plan(pile)
+    got = sorted((r["read_id"], r["pos"] - edge, r["base"]) for r in pile.collect())
+    assert got == [("x", 0, "A"), ("x", 1, "C"), ("x", 2, "A"), ("x", 3, "A"), ("x", 4, "C")]
