consensus_sequences: look up the letter of each genotype

Symptom: consensus_sequences spent more CPU on turning genotypes into letters than on any other step.
Evidence: That stage took 35.3 of 86.3 CPU seconds for 19,519 sites, as each call's bases were listed, sorted and joined anew for every letter they were compared with.
Fix: The two bases of a call are looked up once in a table of the sixteen possible pairs; all other genotypes still have no letter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2196 -> 1227 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 99 -> 15 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 10990 -> 5112 s, shuffle 19.61 -> 19.61 GB, spill 4.92 -> 5.13 GB, read 6.89 -> 6.89 GB, longest task 601 -> 65 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2104 -> 1293 s, shuffle 3.07 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 88 -> 16 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One letter for each pair of bases.
+#: One letter for each pair of different bases.
 PAIR_CODES = {"AG": "R", "CT": "Y", "CG": "S", "AT": "W", "GT": "K", "AC": "M"}
+#: The letter of each genotype whose two bases are known, in either order.
+GENOTYPE_CODES = ({f"{b}/{b}": b for b in "ACGT"}
+                  | {f"{x}/{y}": code for (a, b), code in PAIR_CODES.items() for x, y in ((a, b), (b, a))})
 
 
 def genotype_letter(call: Column, ref: Column, alt: Column) -> Column:
-    """The base of a homozygous call, the IUPAC code of a heterozygous one; null if a base is missing or depth is 0."""
+    """The base of a homozygous call, the IUPAC code of a heterozygous one; null if a base is missing or depth is 0.
+
+    Letters are looked up, as every call of every site needs one.
+    """
     alleles = F.concat(F.array(F.upper(ref)), F.split(F.upper(alt), ","))
-    bases = F.transform(F.split(call["gt"], "[/|]"), lambda i: F.try_element_at(alleles, i.try_cast("int") + 1))
-    known = (F.size(bases) == 2) & F.forall(bases, lambda b: F.coalesce(b.isin(*"ACGT"), F.lit(False))) & F.coalesce(call["dp"] != 0, F.lit(True))
-    pair = F.array_join(F.array_sort(F.array_distinct(bases)), "")
-    letter = pair
-    for bases_of, code in PAIR_CODES.items():
-        letter = F.when(pair == bases_of, code).otherwise(letter)
-    return F.when(known, letter)
+    indexes = F.split(call["gt"], "[/|]")
+    first, second = (F.try_element_at(alleles, F.get(indexes, F.lit(k)).try_cast("int") + 1) for k in (0, 1))
+    codes = F.create_map(*[F.lit(x) for pair in GENOTYPE_CODES.items() for x in pair])
+    known = (F.size(indexes) == 2) & F.coalesce(call["dp"] != 0, F.lit(True))
+    return F.when(known, F.try_element_at(codes, F.concat(first, F.lit("/"), second)))
 
 
 def window_sequences(sites: DataFrame, windows: DataFrame, samples: list[str], size: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from sitesift.operators.consensus import fasta_lines, window_sequences
+from pyspark.sql import functions as F
+
+from sitesift.operators.consensus import fasta_lines, genotype_letter, window_sequences
 from sitesift.sources.tables import SCHEMAS
 
 
@@ -19,3 +21,14 @@ def test_letters_and_files(spark):
         ("L", 1, "NAKNN", 2), ("L", 21, "NNN", 0), ("M", 1, "NNNCN", 1), ("M", 21, "SNN", 1)]
     lines = fasta_lines(seqs, 5).where("sample_id = 'M'").orderBy("chrom", "window_pos_1", "line").collect()
     assert [r.value for r in lines] == [">c", "NNNCN", "NNNNN", "NNNNN", "NNNNN", "SNN"]
+
+
+def test_letters_of_odd_genotypes_are_looked_up(spark):
+    # Made-up genotypes, some of them malformed.
+    rows = [("0/1", 5, "A", "g", "R"), ("1|0", None, "A", "G", "R"), ("1/1", 5, "A", "G", "G"), ("1/2", 5, "A", "T,C", "Y"), ("0/0", 0, "A", "G", None),
+            ("0/0/1", 5, "A", "G", None), ("0", 5, "A", "G", None), (None, 5, "A", "G", None), ("./0", 5, "A", "G", None), ("0/3", 5, "A", "G", None),
+            ("0/1", 5, "AC", "", None), ("0/0", 5, "N", "G", None), ("0/0", 5, None, "G", None), ("0/0", 5, "A", None, None)]
+    calls = spark.createDataFrame(rows, "gt string, dp int, ref string, alt string, want string")
+    letters = calls.select("want", genotype_letter(F.struct("gt", "dp"), F.col("ref"), F.col("alt")).alias("letter"))
+    assert "lambda" not in letters._jdf.queryExecution().analyzed().toString()
+    assert [r.letter for r in letters.collect()] == [r.want for r in letters.collect()]
